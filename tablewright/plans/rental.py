@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 
 from tablewright.operators.clean import iqr_trim, scalar
 from tablewright.operators.components import connected_components
-from tablewright.operators.spatial import planar_distance, radius_count, radius_pairs
+from tablewright.operators.spatial import radius_count, radius_pairs
+from tablewright.operators.stats import pearson
 from tablewright.sources.tables import read_table, write_parquet
 
 DESCRIBE_COLUMNS = ["price", "minimum_nights", "number_of_reviews", "reviews_per_month", "availability_365"]
@@ -106,18 +107,14 @@ def price_box_stats(spark: SparkSession, data_dir: str) -> DataFrame:
         "outliers", (F.col("kept") / F.col("n")).alias("kept_share"))
 
 
-def _corr_or_null(a, b):
-    return F.when((F.stddev_pop(a) > 0) & (F.stddev_pop(b) > 0), F.corr(a, b))
-
-
 def reviews_fill_effect(spark: SparkSession, data_dir: str) -> DataFrame:
     """Correlation of reviews per month with price before and after mean filling."""
     l = listings(spark, data_dir).select("price", "reviews_per_month")
     mean = scalar(l, F.avg("reviews_per_month"))
     filled = F.coalesce(F.col("reviews_per_month"), mean)
     return l.agg(F.count_if(F.col("reviews_per_month").isNull()).alias("filled"),
-                 _corr_or_null(F.col("reviews_per_month"), F.col("price").cast("double")).alias("before"),
-                 _corr_or_null(filled, F.col("price").cast("double")).alias("after"))
+                 pearson(F.col("reviews_per_month"), F.col("price").cast("double")).alias("before"),
+                 pearson(filled, F.col("price").cast("double")).alias("after"))
 
 
 def complaint_counts(spark: SparkSession, data_dir: str) -> DataFrame:
