@@ -58,17 +58,17 @@ def turnaround_days(start: Column, finished: Column, limit: int = 250) -> Column
 
 
 def clock_parts_valid(hhmm: Column) -> Column:
-    """A clock value ``hhmm`` is valid when it is a whole number with minutes
-    0..59 and hours 0..24, where 24 is allowed only as 2400 (next midnight)."""
+    """A clock value ``hhmm`` is valid when it is a non-negative whole number
+    with minutes (``hhmm mod 100``) at most 59 and hours at most 24."""
     h = F.floor(hhmm / 100)
     m = hhmm - h * 100
-    return ((hhmm == F.floor(hhmm)) & (hhmm >= 0) & (m <= 59)
-            & ((h < 24) | (hhmm == 2400)))
+    return (hhmm == F.floor(hhmm)) & (hhmm >= 0) & (m <= 59) & (h <= 24)
 
 
 def clock_timestamp(year, month, day, hhmm) -> Column:
-    """Zoneless timestamp of a calendar day plus an ``hhmm`` clock value;
-    2400 is midnight of the next day.  Invalid clock values give null."""
+    """Zoneless timestamp of a calendar day plus an ``hhmm`` clock value, the
+    hours and minutes added to midnight (so 2400 is midnight of the next day).
+    Invalid clock values give null."""
     hhmm = _col(hhmm)
     h = F.floor(hhmm / 100).cast("int")
     m = (hhmm - F.floor(hhmm / 100) * 100).cast("int")
