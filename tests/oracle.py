@@ -27,7 +27,7 @@ def _norm(v, digits):
         f = float(v)
         if math.isnan(f):
             return "nan"
-        if f == 0:
+        if abs(f) < 1e-12:
             return 0.0
         mag = math.floor(math.log10(abs(f)))
         return round(f, max(digits - 1 - mag, 0)) if mag < digits else float(f"{f:.{digits}g}")
