@@ -1,0 +1,79 @@
+"""Evaluate a fitted MLlib tree ensemble inside pandas tasks.
+
+Recursive forecasting feeds each prediction into the next step's inputs, so
+the 168 steps of a week cannot be one vectorised ``transform``.  The fitted
+ensemble (a bounded set of split rules) is read from the model's public
+``toDebugString`` into arrays and evaluated with numpy inside
+``applyInPandas``, one series per group.  Only continuous splits occur, as the
+features are assembled from numeric columns.
+"""
+
+from __future__ import annotations
+
+import re
+
+import numpy as np
+
+_TREE = re.compile(r"^\s*Tree (\d+) \(weight ([-0-9.eE]+)\):")
+_IF = re.compile(r"^\s*If \(feature (\d+) <= ([-0-9.eE]+|-?Infinity)\)")
+_ELSE = re.compile(r"^\s*Else ")
+_PRED = re.compile(r"^\s*Predict: ([-0-9.eE]+)")
+
+
+def parse_ensemble(debug: str):
+    """[(weight, feature[], threshold[], left[], right[], value[])] per tree."""
+    trees = []
+    lines = debug.splitlines()
+    i = 0
+    while i < len(lines):
+        m = _TREE.match(lines[i])
+        if not m:
+            i += 1
+            continue
+        weight = float(m.group(2))
+        feat, thr, left, right, val = [], [], [], [], []
+        i += 1
+
+        def node():
+            nonlocal i
+            idx = len(feat)
+            feat.append(-1), thr.append(0.0), left.append(-1), right.append(-1), val.append(0.0)
+            line = lines[i]
+            mi = _IF.match(line)
+            if mi:
+                feat[idx] = int(mi.group(1))
+                thr[idx] = float(mi.group(2).replace("Infinity", "inf"))
+                i += 1
+                left[idx] = node()
+                if not _ELSE.match(lines[i]):
+                    raise ValueError(f"unexpected line in tree dump: {lines[i]!r}")
+                i += 1
+                right[idx] = node()
+                return idx
+            mp = _PRED.match(line)
+            if not mp:
+                raise ValueError(f"unexpected line in tree dump: {line!r}")
+            val[idx] = float(mp.group(1))
+            i += 1
+            return idx
+
+        node()
+        trees.append((weight, np.array(feat), np.array(thr), np.array(left), np.array(right), np.array(val)))
+    return trees
+
+
+def predict_ensemble(trees, x: np.ndarray) -> np.ndarray:
+    """Weighted sum of tree outputs for the rows of x (as a GBT regressor sums them)."""
+    out = np.zeros(len(x))
+    rows = np.arange(len(x))
+    for w, feat, thr, left, right, val in trees:
+        node = np.zeros(len(x), dtype=np.int64)
+        active = feat[node] >= 0
+        while active.any():
+            a = rows[active]
+            nd = node[a]
+            go_left = x[a, feat[nd]] <= thr[nd]
+            node[a] = np.where(go_left, left[nd], right[nd])
+            active = feat[node] >= 0
+        out += w * val[node]
+    return out
