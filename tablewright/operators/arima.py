@@ -1,0 +1,169 @@
+"""Seasonal ARIMA by two-stage least squares (Hannan and Rissanen, 1982).
+
+The series is differenced by (1 - B)^d (1 - B^s)^D.  A long autoregression on
+the differenced series gives residual estimates; the ARMA parameters are then
+the least-squares coefficients of the differenced value on its seasonal lags
+and on the lagged residual estimates.  Residuals are recomputed recursively
+with the fitted parameters (conditional sum of squares) for the Gaussian
+log-likelihood behind AIC and BIC.
+
+These are small numpy helpers for one series; the jobs call them inside one
+pandas group per series, so Spark spreads the series over the cluster.
+"""
+
+from __future__ import annotations
+
+from dataclasses import dataclass
+
+import numpy as np
+
+
+@dataclass(frozen=True)
+class Order:
+    q: int
+    P: int
+    Q: int
+    d: int = 2
+    D: int = 2
+    s: int = 168
+
+    @property
+    def label(self) -> str:
+        return f"(0,{self.d},{self.q})({self.P},{self.D},{self.Q},{self.s})"
+
+    @property
+    def n_params(self) -> int:
+        return self.q + self.P + self.Q
+
+
+def difference_polynomial(d: int, D: int, s: int) -> np.ndarray:
+    """Coefficients of (1 - B)^d (1 - B^s)^D, lowest power first."""
+    poly = np.array([1.0])
+    for _ in range(d):
+        poly = np.convolve(poly, [1.0, -1.0])
+    seasonal = np.zeros(s + 1)
+    seasonal[0], seasonal[s] = 1.0, -1.0
+    for _ in range(D):
+        poly = np.convolve(poly, seasonal)
+    return poly
+
+
+def difference(y: np.ndarray, poly: np.ndarray) -> np.ndarray:
+    """w[t] = sum_j poly[j] y[t - j] for every t with a full history."""
+    return np.convolve(y, poly, mode="valid")
+
+
+def _lagged(x: np.ndarray, lags: list[int], start: int) -> np.ndarray:
+    return np.column_stack([x[start - lag:len(x) - lag] for lag in lags])
+
+
+def _terms(order: Order) -> tuple[list[int], list[int]]:
+    """Regressor lags of stage two: seasonal AR lags, then non-seasonal and
+    seasonal MA lags (the product terms are left out of the regression)."""
+    ar = [order.s * k for k in range(1, order.P + 1)]
+    ma = list(range(1, order.q + 1)) + [order.s * k for k in range(1, order.Q + 1)]
+    return ar, ma
+
+
+def outside_unit_circle(coef: np.ndarray, margin: float = 1.01) -> np.ndarray:
+    """Coefficients c of 1 + c1 z + ... + ck z^k with every root moved to
+    modulus at least ``margin``: a root inside the circle is reflected to
+    1 / conj(root), which keeps the autocorrelations and makes the filter
+    invertible (for MA) or stationary (for AR)."""
+    if len(coef) == 0 or not np.any(coef):
+        return np.asarray(coef, dtype=float)
+    ascending = np.concatenate([[1.0], coef])
+    roots = np.roots(ascending[::-1])
+    fixed = []
+    for r in roots:
+        if abs(r) < 1.0:
+            r = 1.0 / np.conj(r)
+        if abs(r) < margin:
+            r = r * margin / abs(r)
+        fixed.append(r)
+    monic = np.real(np.poly(fixed))[::-1]
+    return (monic / monic[0])[1:]
+
+
+def _seasonal_poly(coef: np.ndarray, s: int) -> np.ndarray:
+    poly = np.zeros(s * len(coef) + 1)
+    poly[0] = 1.0
+    for k, c in enumerate(coef, start=1):
+        poly[s * k] = c
+    return poly
+
+
+def _filters(order: Order, ar_coef: np.ndarray, ma_coef: np.ndarray) -> tuple[dict, dict]:
+    """Lag -> coefficient of the seasonal AR part (sign as in
+    w_t = sum phi w_{t-lag} + ...) and of the multiplicative MA polynomial."""
+    ar_fix = -outside_unit_circle(-np.asarray(ar_coef))
+    ma_ns = outside_unit_circle(np.asarray(ma_coef[:order.q]))
+    ma_s = outside_unit_circle(np.asarray(ma_coef[order.q:]))
+    ma_poly = np.convolve(np.concatenate([[1.0], ma_ns]), _seasonal_poly(ma_s, order.s))
+    ar = {order.s * k: float(c) for k, c in enumerate(ar_fix, start=1)}
+    ma = {lag: float(c) for lag, c in enumerate(ma_poly) if lag > 0 and c != 0.0}
+    return ar, ma
+
+
+def residuals(w: np.ndarray, ar: dict, ma: dict) -> np.ndarray:
+    """Conditional residuals, zero before the first full seasonal history."""
+    e = np.zeros(len(w))
+    start = max(ar, default=0)
+    ma_items = sorted(ma.items())
+    for t in range(start, len(w)):
+        v = w[t]
+        for lag, c in ar.items():
+            v -= c * w[t - lag]
+        for lag, c in ma_items:
+            if t - lag < 0:
+                break
+            v -= c * e[t - lag]
+        e[t] = v
+    return e
+
+
+def fit(w: np.ndarray, order: Order, long_ar: list[int]) -> dict | None:
+    """Two-stage estimate; None when the series is too short."""
+    ar, ma = _terms(order)
+    first = max(long_ar)
+    if len(w) - first < 3 * len(long_ar):
+        return None
+    x1 = np.column_stack([np.ones(len(w) - first), _lagged(w, long_ar, first)])
+    b1 = np.linalg.lstsq(x1, w[first:], rcond=None)[0]
+    e_hat = np.zeros(len(w))
+    e_hat[first:] = w[first:] - x1 @ b1
+    start = first + max(ar + ma, default=0)
+    if len(w) - start < 3 * (len(ar) + len(ma)) + 10:
+        return None
+    cols = [_lagged(w, ar, start)] if ar else []
+    cols += [_lagged(e_hat, ma, start)] if ma else []
+    x2 = np.column_stack(cols)
+    b2 = np.linalg.lstsq(x2, w[start:], rcond=None)[0]
+    ar_f, ma_f = _filters(order, b2[:len(ar)], b2[len(ar):])
+    e = residuals(w, ar_f, ma_f)
+    used = e[max(ar_f, default=0):]
+    n = len(used)
+    sigma2 = float(np.mean(used ** 2)) or 1e-12
+    loglik = -0.5 * n * (np.log(2 * np.pi * sigma2) + 1.0)
+    k = order.n_params + 1
+    return {"ar": ar_f, "ma": ma_f, "e": e, "sigma2": sigma2, "n": n,
+            "aic": 2 * k - 2 * loglik, "bic": k * np.log(n) - 2 * loglik}
+
+
+def forecast(y: np.ndarray, w: np.ndarray, poly: np.ndarray, order: Order, model: dict, horizon: int) -> np.ndarray:
+    """Recursive forecast of the differenced series (future shocks zero),
+    integrated back to the level of ``y``."""
+    w_ext = np.concatenate([w, np.zeros(horizon)])
+    e_ext = np.concatenate([model["e"], np.zeros(horizon)])
+    n = len(w)
+    for h in range(horizon):
+        t = n + h
+        v = sum(c * w_ext[t - lag] for lag, c in model["ar"].items())
+        v += sum(c * e_ext[t - lag] for lag, c in model["ma"].items() if t - lag >= 0)
+        w_ext[t] = v
+    y_ext = np.concatenate([y, np.zeros(horizon)])
+    m = len(poly) - 1
+    for h in range(horizon):
+        t = len(y) + h
+        y_ext[t] = w_ext[n + h] - float(np.dot(poly[1:], y_ext[t - m:t][::-1]))
+    return y_ext[len(y):]

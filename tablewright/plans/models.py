@@ -52,16 +52,17 @@ def lab_regression(spark: SparkSession, data_dir: str, model_dir: str | None = N
     """Turnaround-days regressions (least squares, ridge, lasso, boosted trees)
     trained on an 80% hash split of the trimmed protocols, scored on both splits."""
     from pyspark.ml import PipelineModel
+    from tablewright.session import run_dir
+    model_dir = model_dir or run_dir(spark, "lab-regression")
     data = lab_model_table(spark, data_dir).withColumn("load", F.col("load").cast("double")).cache()
     train = data.where(F.col("split") == "train")
     rows = []
     regs = _regressors()
     for name in ["least_squares", "ridge", "lasso", "boosted_trees"]:
         model = _lab_pipeline(regs[name]).fit(train)
-        if model_dir:
-            path = f"{model_dir}/lab_{name}"
-            model.write().overwrite().save(path)
-            model = PipelineModel.load(path)
+        path = f"{model_dir}/lab_{name}"
+        model.write().overwrite().save(path)
+        model = PipelineModel.load(path)
         pred = model.transform(data)
         for split in ("train", "test"):
             m = regression_rows(pred.where(F.col("split") == split), "label")

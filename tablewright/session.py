@@ -36,3 +36,9 @@ def work_dir(spark: SparkSession, name: str) -> str:
     """A named subfolder of the checkpoint folder for intermediate tables."""
     base = ensure_checkpoint_dir(spark)
     return base.rstrip("/") + "/" + name
+
+
+def run_dir(spark: SparkSession, job: str) -> str:
+    """A new subfolder of the checkpoint folder for one run of ``job``."""
+    import uuid
+    return work_dir(spark, f"{job}-{uuid.uuid4().hex}")

@@ -1,0 +1,61 @@
+import numpy as np
+import pytest
+
+from tablewright.operators import arima
+
+
+def simulated(n: int = 6000, s: int = 24):
+    """A seasonal ARMA series on the differenced scale, integrated once and
+    seasonally once; returns the level series and the true parameters."""
+    rng = np.random.default_rng(0)
+    e = rng.normal(size=n)
+    w = np.zeros(n)
+    for t in range(n):
+        w[t] = (e[t] + 0.4 * (e[t - 1] if t >= 1 else 0) + 0.2 * (e[t - 2] if t >= 2 else 0)
+                - 0.5 * (e[t - s] if t >= s else 0) + 0.3 * (w[t - s] if t >= s else 0))
+    poly = arima.difference_polynomial(1, 1, s)
+    m = len(poly) - 1
+    y = np.zeros(n + m)
+    for t in range(m, n + m):
+        y[t] = w[t - m] - np.dot(poly[1:], y[t - m:t][::-1])
+    return y, w, poly
+
+
+def test_difference_round_trip():
+    y, w, poly = simulated()
+    assert np.allclose(arima.difference(y, poly), w)
+    assert arima.difference_polynomial(2, 2, 168)[[0, 1, 2, 168, 336, 338]].tolist() == [1, -2, 1, -2, 1, 1]
+
+
+def test_two_stage_recovers_parameters():
+    y, w, poly = simulated()
+    order = arima.Order(q=2, P=1, Q=1, d=1, D=1, s=24)
+    m = arima.fit(w, order, list(range(1, 30)) + [48, 49, 50])
+    assert m["ar"][24] == pytest.approx(0.3, abs=0.08)
+    assert m["ma"][1] == pytest.approx(0.4, abs=0.08)
+    assert m["ma"][2] == pytest.approx(0.2, abs=0.08)
+    assert m["ma"][24] == pytest.approx(-0.5, abs=0.08)
+    assert m["sigma2"] == pytest.approx(1.0, abs=0.1)
+    f = arima.forecast(y, w, poly, order, m, 30)
+    assert np.all(np.isfinite(f)) and len(f) == 30
+
+
+def test_roots_moved_outside_unit_circle():
+    fixed = arima.outside_unit_circle(np.array([2.5, 1.0]))
+    roots = np.roots(np.concatenate([[1.0], fixed])[::-1])
+    assert np.all(np.abs(roots) >= 1.0)
+    assert arima.outside_unit_circle(np.array([0.5])) == pytest.approx([0.5])
+    assert abs(arima.outside_unit_circle(np.array([-1.0]))[0]) < 1.0
+
+
+def test_seasonal_arima_rows(spark, sf001):
+    from tablewright.plans import forecasting
+    rows = forecasting.seasonal_arima(spark, sf001).collect()
+    assert rows
+    by_station = {}
+    for r in rows:
+        by_station.setdefault(r["station_id"], []).append(r)
+    for group in by_station.values():
+        best = [r for r in group if r["best_aic"]]
+        assert len(best) == 1 and best[0]["aic"] == min(r["aic"] for r in group)
+        assert all(np.isfinite(r["aic"]) and r["sigma2"] > 0 for r in group)
