@@ -48,3 +48,12 @@ def fill_with_mean(df: DataFrame, col: str, source: DataFrame | None = None) ->
     (default: the same frame)."""
     src = source if source is not None else df
     return df.withColumn(col, F.coalesce(F.col(col), scalar(src, F.avg(col))))
+
+
+def impute_group_mean(df: DataFrame, col: str, by: list[str]) -> DataFrame:
+    """Fill nulls of ``col`` with the mean of its group; a group with no value
+    stays null.  The group mean is a partial aggregate joined back on the
+    group keys, so a large group is never gathered into one window task."""
+    means = df.groupBy(*by).agg(F.avg(col).alias("_group_mean"))
+    return df.join(means, by, "left").withColumn(col, F.coalesce(F.col(col), F.col("_group_mean"))) \
+        .drop("_group_mean")

@@ -28,3 +28,12 @@ def global_row_number(df: DataFrame, order: list, out: str = "rn", partitions: i
         Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_off"))
     return local.join(F.broadcast(offsets), "_pid").withColumn(out, F.col("_off") + F.col("_local")) \
         .drop("_pid", "_local", "_off")
+
+
+def run_id(df: DataFrame, value: str, by: list[str], order_by: list[str], out: str = "run") -> DataFrame:
+    """Number the runs of equal consecutive ``value`` from 1 within each ``by``
+    group in ``order_by`` order (a change flag, then its running sum)."""
+    w = Window.partitionBy(*by).orderBy(*order_by)
+    change = F.when(F.lag(value).over(w).eqNullSafe(F.col(value)), 0).otherwise(1)
+    return df.withColumn("_change", change).withColumn(
+        out, F.sum("_change").over(w.rowsBetween(Window.unboundedPreceding, 0)).cast("int")).drop("_change")
