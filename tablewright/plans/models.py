@@ -4,6 +4,8 @@ and scalers are fitted on the same rows and persisted with the model."""
 
 from __future__ import annotations
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -108,3 +110,79 @@ def rental_models(spark: SparkSession, data_dir: str) -> DataFrame:
         assembled.unpersist()
     data.unpersist()
     return spark.createDataFrame(rows, "model string, scaler string, mae double, rmse double, r2 double")
+
+
+PENALTY_GRID = [0.01, 0.1, 1.0, 10.0, 100.0]
+
+
+def _fourier_features(dim: int, width: int, gamma: float, seed: int):
+    """A vectorised map of a feature array to ``width`` random Fourier features
+    of the RBF kernel exp(-gamma |x - y|^2) (Rahimi and Recht, 2007).  The
+    random matrix is fixed by the seed and travels with the function."""
+    from pyspark.sql.functions import pandas_udf
+    rng = np.random.default_rng(seed)
+    w = rng.normal(0.0, np.sqrt(2.0 * gamma), size=(dim, width))
+    b = rng.uniform(0.0, 2.0 * np.pi, size=width)
+    scale = np.sqrt(2.0 / width)
+
+    @pandas_udf("array<double>")
+    def features(x: pd.Series) -> pd.Series:
+        m = np.stack(x.to_numpy()) if len(x) else np.zeros((0, dim))
+        z = scale * np.cos(m @ w + b)
+        return pd.Series(list(z))
+
+    return features
+
+
+def rental_penalty_cv(spark: SparkSession, data_dir: str, folds: int = 3, width: int = 200,
+                      seed: int = RENTAL_SEED) -> DataFrame:
+    """Nightly price models with a cross-validated penalty: ridge, lasso and
+    elastic net each pick ``regParam`` from a grid by k-fold CV on the
+    training rows (folds from a seeded hash), and an RBF kernel regression
+    fits a Huber-loss linear model on random Fourier features of the
+    standardised numbers.  One row per model: chosen penalty, mean CV rmse and
+    test mae, rmse, r2."""
+    from pyspark.ml import Pipeline
+    from pyspark.ml.evaluation import RegressionEvaluator
+    from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
+    from pyspark.ml.functions import array_to_vector
+    from pyspark.ml.regression import LinearRegression
+    from pyspark.ml.tuning import CrossValidator, ParamGridBuilder
+    from tablewright.operators.modeling import hash_uniform
+    ft = rental.feature_table(spark, data_dir)
+    data = hash_split(ft, ["id"], RENTAL_SEED, 0.2).withColumn("label", F.col("price").cast("double"))
+    data = data.select("id", "split", "label", "neighbourhood_group", "room_type",
+                       *[F.col(c).cast("double").alias(c) for c in RENTAL_NUMERIC])
+    data = data.withColumn("fold", F.least(F.floor(hash_uniform(["id"], seed + 1) * folds), F.lit(folds - 1))
+                           .cast("int")).cache()
+    train = data.where(F.col("split") == "train")
+    test = data.where(F.col("split") == "test")
+    params = fit_scaler(train, RENTAL_NUMERIC, "standard")
+    prep = Pipeline(stages=[
+        StringIndexer(inputCols=["neighbourhood_group", "room_type"], outputCols=["ng_ix", "rt_ix"],
+                      handleInvalid="keep"),
+        OneHotEncoder(inputCols=["ng_ix", "rt_ix"], outputCols=["ng_oh", "rt_oh"], handleInvalid="keep"),
+        VectorAssembler(inputCols=[*RENTAL_NUMERIC, "ng_oh", "rt_oh"], outputCol="features")]).fit(train)
+    tr = prep.transform(apply_scaler(train, params)).cache()
+    te = prep.transform(apply_scaler(test, params))
+    ev = RegressionEvaluator(labelCol="label", metricName="rmse")
+    rows = []
+    for name, mix in (("ridge", 0.0), ("lasso", 1.0), ("elastic_net", 0.5)):
+        lr = LinearRegression(featuresCol="features", labelCol="label", elasticNetParam=mix, maxIter=100,
+                              standardization=False)
+        cv = CrossValidator(estimator=lr, estimatorParamMaps=ParamGridBuilder().addGrid(lr.regParam, PENALTY_GRID)
+                            .build(), evaluator=ev, foldCol="fold", parallelism=4).fit(tr)
+        best = int(np.argmin(cv.avgMetrics))
+        m = regression_rows(cv.bestModel.transform(te), "label")
+        rows.append((name, PENALTY_GRID[best], float(cv.avgMetrics[best]), m["mae"], m["rmse"], m["r2"]))
+    gamma = 1.0 / len(RENTAL_NUMERIC)
+    rff = _fourier_features(len(RENTAL_NUMERIC), width, gamma, seed)
+    as_rff = lambda df: df.withColumn("rff", array_to_vector(rff(F.array(*RENTAL_NUMERIC))))
+    huber = LinearRegression(featuresCol="rff", labelCol="label", loss="huber", regParam=0.01, maxIter=100)
+    kern = huber.fit(as_rff(tr))
+    m = regression_rows(kern.transform(as_rff(te)), "label")
+    rows.append(("rbf_kernel_huber", 0.01, None, m["mae"], m["rmse"], m["r2"]))
+    tr.unpersist()
+    data.unpersist()
+    return spark.createDataFrame(rows, "model string, penalty double, cv_rmse double, mae double, rmse double, "
+                                       "r2 double")

@@ -1,3 +1,5 @@
+import pytest
+
 from tablewright.plans import models
 
 
@@ -16,3 +18,23 @@ def test_rental_models_properties(spark, sf001):
     assert max(ls) - min(ls) < 1e-6
     for r in rows:
         assert r["rmse"] >= r["mae"] >= 0
+
+
+def test_rental_penalty_cv_properties(spark, sf001):
+    rows = {r["model"]: r for r in models.rental_penalty_cv(spark, sf001).collect()}
+    assert set(rows) == {"ridge", "lasso", "elastic_net", "rbf_kernel_huber"}
+    for name in ("ridge", "lasso", "elastic_net"):
+        assert rows[name]["penalty"] in models.PENALTY_GRID and rows[name]["cv_rmse"] > 0
+    for r in rows.values():
+        assert r["rmse"] >= r["mae"] >= 0
+
+
+def test_fourier_features_approximate_rbf_kernel(spark):
+    import numpy as np
+    from pyspark.sql import functions as F
+    f = models._fourier_features(3, 4000, 0.5, 1)
+    x = np.array([[0.0, 0.0, 0.0], [0.5, -0.5, 1.0]])
+    df = spark.createDataFrame([(i, x[i].tolist()) for i in range(2)], "i int, x array<double>")
+    z = {r["i"]: np.array(r["z"]) for r in df.select("i", f(F.col("x")).alias("z")).collect()}
+    want = np.exp(-0.5 * np.sum((x[0] - x[1]) ** 2))
+    assert float(z[0] @ z[1]) == pytest.approx(want, abs=0.05)
