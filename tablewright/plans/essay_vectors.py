@@ -22,13 +22,16 @@ ALL_LETTERS = r"^\p{L}+$"
 
 
 def _vectors(words: DataFrame) -> DataFrame:
-    """``(word, v)`` with ``v`` an ML vector, one row per word.  Entries that
-    normalise (trim, lower case) to the same word keep the one already in
-    normal form, else the smallest original spelling."""
+    """``(word, v)`` with ``v`` an ML vector, one row per word.  Entries
+    without a word or a complete vector are skipped; entries that normalise
+    (trim, lower case) to the same word keep the one already in normal form,
+    else the smallest original spelling."""
     from pyspark.ml.functions import array_to_vector
     norm = F.lower(strip_ws("word"))
     rank = F.struct((F.col("word") != norm).alias("changed"), F.col("word"))
-    return words.groupBy(norm.alias("norm")).agg(F.min_by("vector", rank).alias("vector")) \
+    usable = words.where(F.col("word").isNotNull() & F.col("vector").isNotNull()
+                         & ~F.exists("vector", lambda x: x.isNull()))
+    return usable.groupBy(norm.alias("norm")).agg(F.min_by("vector", rank).alias("vector")) \
         .select(F.col("norm").alias("word"), array_to_vector(F.col("vector")).alias("v"))
 
 
