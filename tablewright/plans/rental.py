@@ -286,6 +286,17 @@ def kmeans_select(spark: SparkSession, data_dir: str, ks=range(2, 9), seed: int
                                  "k int, silhouette double, cost double, bisect_silhouette double, chosen boolean")
 
 
+AUDIT_COLUMNS = ["latitude", "longitude", "price", "minimum_nights", "number_of_reviews", "reviews_per_month",
+                 "calculated_host_listings_count", "availability_365"]
+
+
+def range_audit(spark: SparkSession, data_dir: str, limit: float = 1.0) -> DataFrame:
+    """Smallest and largest value of every listing number, marking the columns
+    whose maximum exceeds ``limit`` (the ones a model sees unscaled)."""
+    from tablewright.operators.stats import range_audit as audit
+    return audit(listings(spark, data_dir), AUDIT_COLUMNS, limit)
+
+
 # ---------------------------------------------------------------------------
 # The same results in plain SQL (DuckDB dialect) over the raw tables.
 
@@ -372,3 +383,7 @@ t0 AS (
 ),
 {_trim_steps()}
 SELECT * FROM t{len(TRIM_ORDER)}"""
+
+RANGE_AUDIT_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{c}' AS \"column\", min({c})::DOUBLE AS min, max({c})::DOUBLE AS max, "
+    f"coalesce(max({c})::DOUBLE > 1.0, false) AS over_limit FROM listings" for c in AUDIT_COLUMNS)

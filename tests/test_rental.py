@@ -109,3 +109,8 @@ def test_null_profile_matches_counts(spark, odd):
     want = spark.read.parquet(f"{odd}/listings.parquet").where("reviews_per_month is null").count()
     assert r["nulls"] == want and r["type"] == "double"
     assert p.where(F.col("nulls") + F.col("blanks") > F.col("rows")).count() == 0
+
+
+def test_range_audit_matches_sql(spark, sf001, odd):
+    for d in (sf001, odd):
+        assert_same(rental.range_audit(spark, d), rental.RANGE_AUDIT_SQL, d)
