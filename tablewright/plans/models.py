@@ -9,7 +9,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablewright.operators.modeling import apply_scaler, fit_scaler, hash_split, regression_rows
+from tablewright.operators.modeling import apply_scaler, fit_scaler, hash_split, regression_rows, training_frame
 from tablewright.plans import lab, rental
 
 LAB_SEED = 31
@@ -56,7 +56,7 @@ def lab_regression(spark: SparkSession, data_dir: str, model_dir: str | None = N
     from pyspark.ml import PipelineModel
     from tablewright.session import run_dir
     model_dir = model_dir or run_dir(spark, "lab-regression")
-    data = lab_model_table(spark, data_dir).withColumn("load", F.col("load").cast("double")).cache()
+    data, _ = training_frame(lab_model_table(spark, data_dir).withColumn("load", F.col("load").cast("double")))
     train = data.where(F.col("split") == "train")
     rows = []
     regs = _regressors()
@@ -101,7 +101,8 @@ def rental_models(spark: SparkSession, data_dir: str) -> DataFrame:
         params = fit_scaler(train, RENTAL_NUMERIC, scaler)
         scaled = apply_scaler(enc.transform(data), params)
         assembled = VectorAssembler(inputCols=[*RENTAL_NUMERIC, "ng_oh", "rt_oh"], outputCol="features") \
-            .transform(scaled).select("split", "label", "features").cache()
+            .transform(scaled).select("split", "label", "features")
+        assembled, _ = training_frame(assembled)
         tr = assembled.where(F.col("split") == "train")
         te = assembled.where(F.col("split") == "test")
         for name, est in regs.items():
@@ -153,8 +154,8 @@ def rental_penalty_cv(spark: SparkSession, data_dir: str, folds: int = 3, width:
     data = hash_split(ft, ["id"], RENTAL_SEED, 0.2).withColumn("label", F.col("price").cast("double"))
     data = data.select("id", "split", "label", "neighbourhood_group", "room_type",
                        *[F.col(c).cast("double").alias(c) for c in RENTAL_NUMERIC])
-    data = data.withColumn("fold", F.least(F.floor(hash_uniform(["id"], seed + 1) * folds), F.lit(folds - 1))
-                           .cast("int")).cache()
+    data, _ = training_frame(data.withColumn(
+        "fold", F.least(F.floor(hash_uniform(["id"], seed + 1) * folds), F.lit(folds - 1)).cast("int")))
     train = data.where(F.col("split") == "train")
     test = data.where(F.col("split") == "test")
     params = fit_scaler(train, RENTAL_NUMERIC, "standard")
@@ -163,7 +164,7 @@ def rental_penalty_cv(spark: SparkSession, data_dir: str, folds: int = 3, width:
                       handleInvalid="keep"),
         OneHotEncoder(inputCols=["ng_ix", "rt_ix"], outputCols=["ng_oh", "rt_oh"], handleInvalid="keep"),
         VectorAssembler(inputCols=[*RENTAL_NUMERIC, "ng_oh", "rt_oh"], outputCol="features")]).fit(train)
-    tr = prep.transform(apply_scaler(train, params)).cache()
+    tr = prep.transform(apply_scaler(train, params))
     te = prep.transform(apply_scaler(test, params))
     ev = RegressionEvaluator(labelCol="label", metricName="rmse")
     rows = []
@@ -182,7 +183,6 @@ def rental_penalty_cv(spark: SparkSession, data_dir: str, folds: int = 3, width:
     kern = huber.fit(as_rff(tr))
     m = regression_rows(kern.transform(as_rff(te)), "label")
     rows.append(("rbf_kernel_huber", 0.01, None, m["mae"], m["rmse"], m["r2"]))
-    tr.unpersist()
     data.unpersist()
     return spark.createDataFrame(rows, "model string, penalty double, cv_rmse double, mae double, rmse double, "
                                        "r2 double")
