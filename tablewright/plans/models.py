@@ -63,7 +63,7 @@ def lab_regression(spark: SparkSession, data_dir: str, model_dir: str | None = N
     for name in ["least_squares", "ridge", "lasso", "boosted_trees"]:
         model = _lab_pipeline(regs[name]).fit(train)
         path = f"{model_dir}/lab_{name}"
-        model.write().overwrite().save(path)
+        model.write().save(path)
         model = PipelineModel.load(path)
         pred = model.transform(data)
         for split in ("train", "test"):

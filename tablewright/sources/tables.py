@@ -42,7 +42,8 @@ def read_json_lines(spark: SparkSession, paths, schema: StructType | str) -> Dat
     return spark.read.schema(schema).json(paths)
 
 
-def write_parquet(df: DataFrame, path: str, partition_by=None, mode: str = "overwrite") -> None:
+def write_parquet(df: DataFrame, path: str, partition_by=None, mode: str = "errorifexists") -> None:
+    """Write Parquet; by default an existing target is an error, never replaced."""
     writer = df.write.mode(mode)
     if partition_by:
         writer = writer.partitionBy(*([partition_by] if isinstance(partition_by, str) else partition_by))
@@ -50,6 +51,6 @@ def write_parquet(df: DataFrame, path: str, partition_by=None, mode: str = "over
 
 
 def write_csv(df: DataFrame, path: str, sep: str = ",", quote_all: bool = False,
-              mode: str = "overwrite") -> None:
+              mode: str = "errorifexists") -> None:
     (df.write.mode(mode).option("header", True).option("sep", sep)
      .option("quoteAll", quote_all).csv(path))
