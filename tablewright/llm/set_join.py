@@ -25,11 +25,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablewright.llm.shingles import ShingleHasher
-from tablewright.llm.tables import documents, lists, map_arrow, saved
+from tablewright.llm.tables import documents, lists, map_arrow, saved, slices
 from tablewright.operators.components import connected_components
 
 FREQUENT_TOKENS = 100_000
 FREQUENT_FROM = 20
+#: Tokens whose frequencies a task counts at once.
+TOKENS_COUNTED = 5_000_000
 FILTER_SLOTS = 1 << 20
 
 
@@ -38,29 +40,35 @@ def _node(tokens: np.ndarray) -> int:
 
 
 def _measure(size: int):
-    """Each document's set size and node, and the tokens that several sets of a slice share."""
+    """Each document's set size and node, and the tokens that several sets of a task share."""
 
-    def start():
-        hasher = ShingleHasher(size)
+    def rows(**columns) -> pa.RecordBatch:
+        n = len(next(iter(columns.values())))
+        given = {c: v if isinstance(v, pa.Array) else pa.array(v, pa.int64()) for c, v in columns.items()}
+        names = ["doc_id", "n_shingles", "node", "token", "seen"]
+        return pa.RecordBatch.from_arrays([given.get(c, pa.nulls(n, pa.int64())) for c in names], names)
 
-        def work(batch: pa.RecordBatch) -> pa.RecordBatch:
+    def shared(held: list[np.ndarray]) -> pa.RecordBatch:
+        tokens, seen = np.unique(np.concatenate([*held, np.empty(0, np.uint64)]), return_counts=True)
+        return rows(token=tokens[seen > 1].view(np.int64), seen=seen[seen > 1].astype(np.int64))
+
+    def run(batches):
+        hasher, held, known, n = ShingleHasher(size), [], set(), 0
+        for batch in slices(batches):
             sets = [hasher(t) for t in batch["text"].to_pylist()]
             nodes = [_node(s) if len(s) else None for s in sets]
-            distinct = {n: s for n, s in zip(nodes, sets, strict=True) if n is not None}
-            tokens, seen = np.unique(np.concatenate([*distinct.values(), np.empty(0, np.uint64)]), return_counts=True)
-            shared = tokens[seen > 1].view(np.int64)
-            n, m = len(sets), len(shared)
-            return pa.RecordBatch.from_arrays([
-                pa.concat_arrays([batch["doc_id"].cast(pa.int64()), pa.nulls(m, pa.int64())]),
-                pa.array([*map(len, sets), *[None] * m], pa.int64()),
-                pa.array([*nodes, *[None] * m], pa.int64()),
-                pa.concat_arrays([pa.nulls(n, pa.int64()), pa.array(shared)]),
-                pa.concat_arrays([pa.nulls(n, pa.int64()), pa.array(seen[seen > 1].astype(np.int64))]),
-            ], ["doc_id", "n_shingles", "node", "token", "seen"])
-
-        return work
+            yield rows(doc_id=batch["doc_id"].cast(pa.int64()), n_shingles=[*map(len, sets)], node=nodes)
+            for node, tokens in zip(nodes, sets, strict=True):
+                if node is not None and node not in known:
+                    known.add(node)
+                    held.append(tokens)
+                    n += len(tokens)
+            if n > TOKENS_COUNTED:
+                yield shared(held)
+                held, known, n = [], set(), 0
+        yield shared(held)
 
-    return start
+    return run
 
 
 def _prefixes(size: int, percent: int, frequent):
@@ -138,6 +146,18 @@ def _fits(a: str, b: str, percent: int):
     return (F.least(col(a, "n") - col(a, "pos"), col(b, "n") - col(b, "pos")) >= need) & (F.least(col(a, "n"), col(b, "n")) >= need) & (col(a, "node") != col(b, "node"))
 
 
+def _promising(pairs: DataFrame, index: DataFrame, percent: int) -> DataFrame:
+    """The pairs that can be similar by the tokens that their indexed parts share. Of two
+    sets, the part that ends first in the token order holds all common tokens up to
+    there, so only what follows it can add to them."""
+    parts = index.groupBy("node", "n").agg(F.collect_list("token").alias("tokens"))
+    for end in ("a", "b"):
+        pairs = pairs.join(parts.select(F.col("node").alias(end), F.col("n").alias(f"n_{end}"), F.col("tokens").alias(f"tokens_{end}")), end)
+    after = F.ceil(F.greatest("n_a", "n_b") * F.lit(percent) / 100 - 1e-6) - 1
+    need = F.ceil((F.col("n_a") + F.col("n_b")) * F.lit(percent) / F.lit(100 + percent) - 1e-6)
+    return pairs.where(F.size(F.array_intersect("tokens_a", "tokens_b")) + after >= need).select("a", "b")
+
+
 def _pairs(left: DataFrame, right: DataFrame, percent: int) -> DataFrame:
     """Distinct candidate pairs of two parts of the index, from equal or neighbouring size blocks."""
     near = left.withColumn("block", F.explode(F.array(*[F.col("block") + d for d in (-1, 0, 1)])))
@@ -155,7 +175,7 @@ def similar_document_groups(docs: DataFrame, size: int = 5, percent: int = 80) -
     itself included. A null or empty text has no shingles and no links. Repeated rows
     are returned as often as given. Other columns are ignored."""
     spark, docs = docs.sparkSession, docs.select("doc_id", "text")
-    measured = saved(map_arrow(docs, "doc_id long, n_shingles long, node long, token long, seen long", _measure(size)), "set-join-sizes")
+    measured = saved(docs.mapInArrow(_measure(size), "doc_id long, n_shingles long, node long, token long, seen long"), "set-join-sizes")
     nodes = measured.where("token is null").select("doc_id", "n_shingles", "node")
     common = measured.where("token is not null").groupBy("token").agg(F.sum("seen").alias("seen")).where(F.col("seen") > FREQUENT_FROM)
     common = common.orderBy(F.desc("seen"), "token").limit(FREQUENT_TOKENS).select("token").toPandas()["token"]
@@ -168,7 +188,7 @@ def similar_document_groups(docs: DataFrame, size: int = 5, percent: int = 80) -
     index = saved(spread.where("first < last").select("token", "node", "n", "pos", block.alias("block")).distinct(), "set-join-index")
 
     central = index.groupBy("token", "block").agg(F.min(F.struct("pos", "node", "n")).alias("m")).select("token", "block", "m.*")
-    first_pairs = saved(_pairs(central, index, percent), "set-join-pairs")
+    first_pairs = saved(_promising(_pairs(central, index, percent), index, percent), "set-join-pairs")
     first = saved(_links(docs, nodes, first_pairs, size, percent), "set-join-links")
     ends = lambda links: links.select(F.col("a").alias("id")).union(links.select("b")).distinct()
     edges = lambda links: links.select(F.col("a").alias("src"), F.col("b").alias("dst"))
@@ -178,7 +198,7 @@ def similar_document_groups(docs: DataFrame, size: int = 5, percent: int = 80) -
     grouped = index.join(joined, "node", "left").select("token", "node", "n", "pos", "block", group.alias("part"))
     settled = grouped.groupBy("token").agg(F.min_by("part", F.struct("pos", "node")).alias("settled"))
     left_over = grouped.join(settled, "token").where("part != settled").drop("part", "settled")
-    more = _pairs(left_over, index, percent).join(first_pairs, ["a", "b"], "left_anti")
+    more = _promising(_pairs(left_over, index, percent).join(first_pairs, ["a", "b"], "left_anti"), index, percent)
     for end in ("a", "b"):
         more = more.join(joined.select(F.col("node").alias(end), F.col("component").alias(f"part_{end}")), end, "left")
     more = saved(more.where(F.coalesce("part_a", "a") != F.coalesce("part_b", "b")).select("a", "b"), "set-join-pairs")

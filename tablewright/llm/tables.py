@@ -7,6 +7,7 @@ from collections.abc import Callable, Iterator
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tablewright.session import run_dir
 from tablewright.sources.tables import read_table, write_parquet
@@ -32,17 +33,21 @@ def is_held_out(doc_id: str = "doc_id"):
     return F.crc32(F.col(doc_id).cast("string")) % 5 == 0
 
 
-def map_arrow(df: DataFrame, schema: str, start: Callable[[], Callable[[pa.RecordBatch], pa.RecordBatch | None]]) -> DataFrame:
+def slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The batches cut so that none holds much more than `CHARS_AT_ONCE`, but for single long texts."""
+    for batch in batches:
+        rows = max(1, int(batch.num_rows * CHARS_AT_ONCE / max(batch.nbytes, 1)))
+        for at in range(0, batch.num_rows, rows):
+            yield batch.slice(at, rows)
+
+
+def map_arrow(df: DataFrame, schema: str | StructType, start: Callable[[], Callable[[pa.RecordBatch], pa.RecordBatch]]) -> DataFrame:
     """`df.mapInArrow` with one function per task: `start` makes it, so that models and
     caches are built once a task. It gets slices of bounded text volume."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         work = start()
-        for batch in batches:
-            rows = max(1, int(batch.num_rows * CHARS_AT_ONCE / max(batch.nbytes, 1)))
-            for at in range(0, batch.num_rows, rows):
-                if (out := work(batch.slice(at, rows))) is not None:
-                    yield out
+        yield from map(work, slices(batches))
 
     return df.mapInArrow(run, schema)
 
