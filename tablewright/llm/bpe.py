@@ -27,12 +27,12 @@ from tablewright.llm.tables import documents, lists, map_arrow
 CHUNK_CHARS = 1024
 #: Texts that a task remembers, of each level.
 REMEMBERED = 300_000
-_ROLL = 16  # characters that decide about a cut
+_ROLL = 8  # characters that decide about a cut
 #: Runs that a tokenizer of words never joins: plain words, marks between them, and all
 #: else up to the next white space. Each has the white space before it.
 _WORD, _MARK = "A-Za-z0-9À-ÖØ-öø-ɏ", r"!-&(-/:-@\[-`{-~"
 _RUNS = re.compile(rf"\s*(?:[{_WORD}']*[{_WORD}](?=[{_MARK}\s]|$)|[{_MARK}]+(?=[{_WORD}\s]|$)|\S+)|\s+")
-_OTHER_SPACES = np.array([c for c in range(0x80, 0x3001) if chr(c).isspace()], dtype=np.uint32)
+_SOLID = np.array([c > 32 and not chr(c).isspace() for c in range(0x3001)] + [True])
 #: Texts that runs may begin and end with, to try whether a tokenizer joins any two.
 _SAMPLES = ("a", "1", ".", "é", " a", " 1", " .", "\na")
 
@@ -53,9 +53,9 @@ def chunks(text: str, size: int = CHUNK_CHARS) -> list[str]:
     points = np.frombuffer(text.encode("utf-32-le", "surrogatepass"), dtype=np.uint32)
     if len(points) < 2 * _ROLL:
         return [text]
-    solid = points > 32
-    blanks = np.flatnonzero((points[1:-1] == 32) & solid[:-2] & solid[2:]) + 1
-    blanks = blanks[(blanks >= _ROLL) & ~np.isin(points[blanks - 1], _OTHER_SPACES)]
+    solid = lambda at: _SOLID[np.minimum(points[at], len(_SOLID) - 1)]
+    blanks = np.flatnonzero(points[_ROLL:-1] == 32) + _ROLL
+    blanks = blanks[solid(blanks - 1) & solid(blanks + 1)]
     hashes = np.zeros(len(blanks), dtype=np.uint32)
     for back in range(_ROLL, 0, -1):
         hashes = hashes * np.uint32(0x01000193) + points[blanks - back]
@@ -107,12 +107,12 @@ class ChunkEncoder:
         if not self.in_runs or any(t in text for t in self.added):
             return np.array(self._plain([text])[0], dtype=np.int32)
         runs, known = _RUNS.findall(text), self.short
-        if new := list({r for r in runs if r not in known}):
+        if new := list(set(runs).difference(known)):
             if len(known) > REMEMBERED:
                 known.clear()
                 new = list(set(runs))
             known.update(zip(new, self._encode_runs(new), strict=True))
-        return np.frombuffer(b"".join([known[r] for r in runs]), dtype=np.int32)
+        return np.frombuffer(b"".join(map(known.__getitem__, runs)), dtype=np.int32)
 
     def _encode_runs(self, runs: list[str]) -> list[bytes]:
         """Ids of short texts: one call encodes them all, with a special token between any two."""
@@ -168,7 +168,9 @@ def decode_documents(encoded: DataFrame, tokenizer: str) -> DataFrame:
         decode = ChunkEncoder(tokenizer).decode
 
         def work(batch: pa.RecordBatch) -> pa.RecordBatch:
-            texts = [decode(np.array(ids or [], np.int32)) for ids in batch["token_ids"].to_pylist()]
+            ids = batch["token_ids"]
+            flat, ends = ids.flatten().to_numpy(), np.cumsum(ids.value_lengths().fill_null(0).to_numpy())
+            texts = [decode(flat[a:b]) for a, b in zip([0, *ends[:-1]], ends, strict=True)] if len(ids) else []
             kept = [c for c in batch.schema.names if c != "decoded"]
             return pa.RecordBatch.from_arrays([*(batch[c] for c in kept), pa.array(texts, pa.string())], [*kept, "decoded"])
 
