@@ -17,12 +17,13 @@ from pyspark.sql import functions as F
 from tablewright.llm.tables import map_arrow, saved
 from tablewright.sources.tables import read_table
 
-DEGREE = 20
-BLOCK = 256
-FIRST_GUESSES = 3
+DEGREE = 32
+#: The first guess compares blocks of so many vectors, each time along another direction.
+#: Comparing within a task is far cheaper than moving vectors between tasks.
+BLOCK, STRIPE, FIRST_GUESSES = 4096, 512, 14
 #: Rounds end when fewer than this share of all edges is new, or after the last one.
-SETTLED, MOST_ROUNDS = 0.01, 12
-BEAM, MOST_STEPS = 64, 30
+SETTLED, MOST_ROUNDS = 0.05, 8
+BEAM, MOST_STEPS = 96, 30
 _EDGES = "node long, other long, score double"
 
 
@@ -59,11 +60,14 @@ def _nearest(edges: DataFrame, key: str, size: int, *, kept: tuple[str, ...] = (
 def _best_of_block(ids: np.ndarray, v: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """For each of a few vectors, the nearest `size` others among them."""
     unit = v / np.linalg.norm(v, axis=1, keepdims=True)
-    scores = unit @ unit.T
-    np.fill_diagonal(scores, -np.inf)
-    size = min(size, len(ids) - 1)
-    at = np.argpartition(-scores, size - 1, axis=1)[:, :size] if size > 0 else np.empty((len(ids), 0), int)
-    return np.repeat(ids, size), ids[at.ravel()], np.take_along_axis(scores, at, axis=1).ravel()
+    size, found = min(size, len(ids) - 1), []
+    for a in range(0, len(ids) if size > 0 else 0, STRIPE):
+        scores = unit[a : a + STRIPE] @ unit.T
+        rows = np.arange(len(scores))
+        scores[rows, rows + a] = -np.inf
+        at = np.argpartition(-scores, size - 1, axis=1)[:, :size]
+        found.append((np.repeat(ids[a : a + STRIPE], size), ids[at.ravel()], np.take_along_axis(scores, at, axis=1).ravel()))
+    return tuple(map(np.concatenate, zip(*found, strict=True))) if found else (ids[:0], ids[:0], np.empty(0))
 
 
 def _edge_batch(parts: list) -> pa.RecordBatch:
