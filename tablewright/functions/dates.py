@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from tablewright.functions.text import strip_ws
+
 DMY_PATTERN = r"^\d{1,2}\.\d{1,2}\.\d{4}$"
 
 
@@ -14,14 +16,14 @@ def _col(c) -> Column:
 
 def blank_to_null(c) -> Column:
     """Trimmed text, with empty strings turned into null."""
-    t = F.trim(_col(c))
+    t = strip_ws(c)
     return F.when(t != "", t)
 
 
 def parse_dmy(c) -> Column:
     """Parse ``day.month.yyyy`` text into a date; anything else (including
     impossible days such as 31.02.2019 or 00.00.0000) becomes null."""
-    t = F.trim(_col(c))
+    t = strip_ws(c)
     return F.when(t.rlike(DMY_PATTERN), F.try_to_date(t, "d.M.yyyy"))
 
 
@@ -49,14 +51,6 @@ def year_repair_applies(start: Column, finished: Column, limit: int = 250) -> Co
             & (F.abs(F.datediff(finished, start)) > limit))
 
 
-def turnaround_days(start: Column, finished: Column, limit: int = 250) -> Column:
-    """Absolute days between the repaired start and the finish; null when either
-    is missing or the gap is still over ``limit`` (the limit itself is kept)."""
-    moved = repaired_start(start, finished, limit)
-    gap = F.abs(F.datediff(finished, moved))
-    return F.when(gap <= limit, gap.cast("int"))
-
-
 def clock_parts_valid(hhmm: Column) -> Column:
     """A clock value ``hhmm`` is valid when it is a non-negative whole number
     with minutes (``hhmm mod 100``) at most 59 and hours at most 24."""

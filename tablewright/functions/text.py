@@ -52,12 +52,12 @@ def letter_words(c) -> Column:
 
 
 def strip_tags(c) -> Column:
-    return F.regexp_replace(_c(c), r"<[^>]*>", " ")
+    return F.regexp_replace(_c(c), r"<[^>]*>", "")
 
 
 def without_code(c) -> Column:
     """HTML with scripts, styles and comments removed."""
-    return F.regexp_replace(_c(c), r"(?is)<script\b.*?</script\s*>|<style\b.*?</style\s*>|<!--.*?-->", " ")
+    return F.regexp_replace(_c(c), r"(?is)<script\b.*?</script\s*>|<style\b.*?</style\s*>|<!--.*?-->", "")
 
 
 @F.pandas_udf(StringType())

@@ -1,8 +1,8 @@
 """Cleaning operators: upper-fence outlier trimming, filters by a statistic,
-mean filling.
+filling by group means.
 
 Statistics are one global aggregate (partial aggregates on every partition, a
-tiny final merge) used as a scalar subquery, so the large side is never
+tiny final merge) used as a value or a scalar subquery, so the large side is never
 shuffled or joined to apply them.
 """
 
@@ -30,26 +30,21 @@ def iqr_trim(df: DataFrame, fences: list[tuple[str, float]], fitted: list | None
     each column's quartiles computed on the survivors of the previous cut.
     Rows with a null value are dropped too (a null is not under the fence).
 
-    When ``fitted`` is a list, the per-column fence frames are appended to it so
-    a caller can store them as fitted state.
-    """
+    Each fence is one small aggregate whose value is fetched before the next cut,
+    so the plan grows by one filter a column; give a checkpointed frame if its own
+    plan is long.  When ``fitted`` is a list, a one-row frame with each column's
+    quartiles and fence is appended to it, so a caller can store them."""
     out = df
     for col, k in fences:
-        f = quartile_fences(out, col, k)
+        q1, q3, upper = quartile_fences(out, col, k).first()
         if fitted is not None:
-            fitted.append(f.select(F.lit(col).alias("column"), F.lit(float(k)).alias("k"),
-                                   "q1", "q3", "upper"))
-        out = out.where(F.col(col) <= f.select("upper").scalar())
+            fitted.append(df.sparkSession.range(1).select(
+                F.lit(col).alias("column"), F.lit(float(k)).alias("k"),
+                *[F.lit(v).cast("double").alias(n) for n, v in (("q1", q1), ("q3", q3), ("upper", upper))]))
+        out = out.where(F.col(col) <= F.lit(upper))
     return out
 
 
-def fill_with_mean(df: DataFrame, col: str, source: DataFrame | None = None) -> DataFrame:
-    """Replace nulls of ``col`` by the mean of its non-null values in ``source``
-    (default: the same frame)."""
-    src = source if source is not None else df
-    return df.withColumn(col, F.coalesce(F.col(col), scalar(src, F.avg(col))))
-
-
 def impute_group_mean(df: DataFrame, col: str, by: list[str]) -> DataFrame:
     """Fill nulls of ``col`` with the mean of its group; a group with no value
     stays null.  The group mean is a partial aggregate joined back on the

@@ -1,51 +1,54 @@
-"""Kernel novelty: mean RBF similarity to a landmark sample of normal rows.
+"""Kernel novelty: how similar a row is, on average, to all normal rows.
 
-``k(x, y) = exp(-gamma |x - y|^2)``.  The mean similarity of a row to the
-normal region is estimated against ``m`` landmark rows drawn by a seeded hash
-(a distributed top-m, so the sample is bounded whatever the table size) and
-broadcast to the scoring tasks.  Scoring is a map over Arrow batches with
-numpy; every row is scored, and nothing else reaches the driver.
+``k(x, y) = exp(-gamma |x - y|^2)`` is the expected product of random Fourier
+features of x and y, so the mean similarity to any number of rows is one product
+with their mean features.  That mean is summed partition by partition over all
+normal rows; its size doesn't depend on the table.
 """
 
 from __future__ import annotations
 
 import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
 
-class LandmarkKernel:
-    def __init__(self, gamma: float, landmarks: int = 2000, seed: int = 11):
-        self.gamma = gamma
-        self.m = landmarks
-        self.seed = seed
-        self.points = None
+class MeanKernel:
+    def __init__(self, gamma: float, features: int = 2048, seed: int = 11):
+        self.gamma, self.size, self.seed = gamma, features, seed
+        self.mean = None
 
-    def fit(self, df: DataFrame, cols: list[str]) -> "LandmarkKernel":
-        h = F.xxhash64(F.lit(self.seed), *[F.col(c) for c in cols])
-        sample = df.select(*cols, h.alias("_h")).orderBy("_h", *cols).limit(self.m)
-        self.points = np.array([[r[c] for c in cols] for r in sample.collect()], dtype=float)
-        return self
+    def features(self, x: np.ndarray) -> np.ndarray:
+        draw = np.random.default_rng(self.seed)
+        weights = draw.normal(size=(x.shape[1], self.size)) * np.sqrt(2 * self.gamma)
+        return np.cos(x @ weights + draw.uniform(0, 2 * np.pi, self.size)) * np.sqrt(2 / self.size)
 
-    def similarity(self, x: np.ndarray) -> np.ndarray:
-        p = self.points
-        pn = (p * p).sum(axis=1)
-        out = np.empty(len(x))
-        for i in range(0, len(x), 1024):
-            z = x[i:i + 1024]
-            d = (z * z).sum(axis=1)[:, None] + pn[None, :] - 2.0 * z @ p.T
-            out[i:i + 1024] = np.exp(-self.gamma * np.maximum(d, 0.0)).mean(axis=1)
-        return out
+    def fit(self, df: DataFrame, cols: list[str]) -> "MeanKernel":
+        def sums(batches):
+            total, n = np.zeros(self.size), 0
+            for pdf in batches:
+                for at in range(0, len(pdf), 1024):
+                    total += self.features(pdf[cols].iloc[at:at + 1024].to_numpy(dtype=float)).sum(axis=0)
+                n += len(pdf)
+            yield pd.DataFrame({"i": np.arange(self.size), "total": total, "n": n})
+
+        parts = df.select(*cols).mapInPandas(sums, "i long, total double, n long")
+        mean = parts.groupBy("i").agg((F.sum("total") / F.greatest(F.sum("n"), F.lit(1))).alias("m")).toPandas()
+        self.mean = mean.sort_values("i")["m"].to_numpy()
+        return self
 
     def score(self, df: DataFrame, cols: list[str], out: str = "similarity") -> DataFrame:
-        bc = df.sparkSession.sparkContext.broadcast(self)
+        shared = df.sparkSession.sparkContext.broadcast(self)
         schema = StructType(list(df.schema.fields) + [StructField(out, DoubleType())])
 
         def run(batches):
-            kern = bc.value
+            kernel = shared.value
             for pdf in batches:
-                pdf[out] = kern.similarity(pdf[cols].to_numpy(dtype=float))
+                x = pdf[cols].to_numpy(dtype=float)
+                parts = [kernel.features(x[at:at + 1024]) @ kernel.mean for at in range(0, len(x), 1024)]
+                pdf[out] = np.concatenate(parts) if parts else np.empty(0)
                 yield pdf
 
         return df.mapInPandas(run, schema)

@@ -13,6 +13,8 @@ a spot shared by a large share of the rows costs one join row, not millions.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -65,13 +67,54 @@ def radius_pairs(probes: DataFrame, probe_key: str, probe_lat: str, probe_lon: s
     return j.where(cond).select(probe_key, "_plat", "_plon", "_w", d.alias("_d"))
 
 
+def _offsets(radius: float, parts: int) -> tuple[list, list]:
+    """Offsets from one cell to others, ``parts`` of them to a radius: those whose
+    points all lie within the radius, and those of which some may."""
+    whole, border = [], []
+    for a in range(-parts - 1, parts + 2):
+        for b in range(-parts - 1, parts + 2):
+            near = math.hypot(max(abs(a) - 1, 0), max(abs(b) - 1, 0)) * radius / parts
+            far = math.hypot(abs(a) + 1, abs(b) + 1) * radius / parts
+            if far < radius * (1 - 1e-9):
+                whole.append((a, b))
+            elif near <= radius * (1 + 1e-9):
+                border.append((a, b))
+    return whole, border
+
+
 def radius_count(probes: DataFrame, probe_key: str, probe_lat: str, probe_lon: str,
                  points: DataFrame, point_lat: str, point_lon: str, radius_km: float,
                  out: str = "count", inclusive: bool = False,
-                 km_lat: float = KM_PER_DEG_LAT, km_lon: float = KM_PER_DEG_LON) -> DataFrame:
+                 km_lat: float = KM_PER_DEG_LAT, km_lon: float = KM_PER_DEG_LON, parts: int = 10) -> DataFrame:
     """Every probe row with the number of point rows strictly within the radius
-    (0 when none)."""
-    pairs = radius_pairs(probes, probe_key, probe_lat, probe_lon, points, point_lat, point_lon,
-                         radius_km, inclusive, km_lat=km_lat, km_lon=km_lon)
-    counts = pairs.groupBy(probe_key).agg(F.sum("_w").cast("bigint").alias(out))
+    (0 when none).
+
+    Points are counted per small cell.  Cells that lie within the radius of a whole
+    probe cell are added up once for that cell; only points of the cells across
+    the border are compared with each probe."""
+    size = radius_km / parts
+    lat, lon = F.col(point_lat), F.col(point_lon)
+    spots = points.where(lat.isNotNull() & lon.isNotNull()).groupBy(lat.alias("_plat"), lon.alias("_plon")) \
+        .agg(F.count(F.lit(1)).alias("_w"))
+    ca, cb = _cells(F.col("_plat"), F.col("_plon"), size, km_lat, km_lon)
+    spots = spots.select("*", ca.alias("_ca"), cb.alias("_cb"))
+    qa, qb = _cells(F.col(probe_lat), F.col(probe_lon), size, km_lat, km_lon)
+    asked = probes.where(F.col(probe_lat).isNotNull() & F.col(probe_lon).isNotNull()).select(
+        probe_key, F.col(probe_lat).alias("_qlat"), F.col(probe_lon).alias("_qlon"), qa.alias("_qa"), qb.alias("_qb"))
+    whole, border = _offsets(radius_km, parts)
+
+    def around(cells: DataFrame, offsets: list) -> DataFrame:
+        near = F.explode(F.array(*[F.struct(F.lit(a).alias("a"), F.lit(b).alias("b")) for a, b in offsets]))
+        return cells.select("_qa", "_qb", near.alias("_n")).select(
+            "_qa", "_qb", (F.col("_qa") + F.col("_n.a")).alias("_ca"), (F.col("_qb") + F.col("_n.b")).alias("_cb"))
+
+    cells = asked.select("_qa", "_qb").distinct()
+    inside = around(cells, whole).join(spots.groupBy("_ca", "_cb").agg(F.sum("_w").alias("_w")), ["_ca", "_cb"]) \
+        .groupBy("_qa", "_qb").agg(F.sum("_w").alias("_inside"))
+    d = planar_distance(F.col("_qlat"), F.col("_qlon"), F.col("_plat"), F.col("_plon"), km_lat, km_lon)
+    across = around(cells, border).join(spots, ["_ca", "_cb"]).join(asked, ["_qa", "_qb"]) \
+        .where(d <= F.lit(radius_km) if inclusive else d < F.lit(radius_km)) \
+        .groupBy(probe_key).agg(F.sum("_w").alias("_across"))
+    counts = asked.join(inside, ["_qa", "_qb"], "left").join(across, probe_key, "left").select(
+        probe_key, (F.coalesce("_inside", F.lit(0)) + F.coalesce("_across", F.lit(0))).cast("bigint").alias(out))
     return probes.join(counts, probe_key, "left").withColumn(out, F.coalesce(F.col(out), F.lit(0).cast("bigint")))

@@ -12,10 +12,11 @@ skewed join key that adaptive execution splits.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablewright.functions.text import strip_ws
+from tablewright.sources.tables import read_table
 
 WORD = r"\p{L}+"
 ALL_LETTERS = r"^\p{L}+$"
@@ -85,6 +86,12 @@ def prompt_similarity(essays: DataFrame, words: DataFrame) -> DataFrame:
     paras = paragraph_vectors(e.select("essay_id", "Essay"), "essay_id", "Essay", words)
     sims = paras.join(e.select("essay_id", "prompt_key"), "essay_id").join(prompts, "prompt_key") \
         .select("essay_id", _cosine("v", "prompt_v").alias("sim"))
-    return sims.groupBy("essay_id").agg(
+    found = sims.groupBy("essay_id").agg(
         F.count("sim").alias("paragraphs"), F.min("sim").alias("min_similarity"),
         F.max("sim").alias("max_similarity"), F.avg("sim").alias("mean_similarity"))
+    return essays.select("essay_id").join(found, "essay_id", "left").fillna(0, ["paragraphs"])
+
+
+def essay_prompt_similarity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Similarity of each essay's paragraphs to its prompt, by the stored word vectors."""
+    return prompt_similarity(read_table(spark, data_dir, "essays"), read_table(spark, data_dir, "word_vectors"))

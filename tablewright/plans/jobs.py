@@ -67,10 +67,12 @@ def rental_feature_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(paths["features"])
 
 
-def film_catalog_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def film_catalog_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Merge every file of the scraped card table as one batch each (repeats
-    kept once, a re-run adds nothing), write the typed catalogue and return it."""
-    out = run_dir(spark, "film-catalog")
+    kept once), write the typed catalogue and return it.  Given the ``out_dir`` of
+    a run that was stopped, it goes on there and adds no card twice; without one
+    it writes into a fresh folder."""
+    out = out_dir or run_dir(spark, "film-catalog")
     batches = sorted(spark.read.parquet(f"{data_dir.rstrip('/')}/films.parquet").inputFiles())
     raw = films.ingest_batches(spark, batches, out)
     return spark.read.parquet(films.write_catalog(spark, raw, out))

@@ -23,7 +23,7 @@ LOAD_LIMIT = 650
 
 
 def _present(c: str):
-    return F.col(c).isNotNull() & (F.trim(F.col(c)) != "")
+    return F.col(c).isNotNull() & F.col(c).rlike(r"\S")
 
 
 def parse_protocols(raw: DataFrame) -> DataFrame:

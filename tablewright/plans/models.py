@@ -19,9 +19,9 @@ RENTAL_SEED = 37
 def _regressors():
     from pyspark.ml.regression import GBTRegressor, LinearRegression
     return {
-        "least_squares": LinearRegression(featuresCol="features", labelCol="label", regParam=0.0, solver="normal"),
+        "least_squares": LinearRegression(featuresCol="features", labelCol="label", regParam=0.0, solver="auto"),
         "ridge": LinearRegression(featuresCol="features", labelCol="label", regParam=1.0, elasticNetParam=0.0,
-                                  standardization=False, solver="normal"),
+                                  standardization=False, solver="auto"),
         "lasso": LinearRegression(featuresCol="features", labelCol="label", regParam=0.05, elasticNetParam=1.0,
                                   standardization=False, maxIter=50),
         "elastic_net": LinearRegression(featuresCol="features", labelCol="label", regParam=0.05,

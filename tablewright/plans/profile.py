@@ -25,7 +25,7 @@ def null_profile(df: DataFrame, table: str) -> DataFrame:
     for i, f in enumerate(df.schema.fields):
         c = F.col(f"`{f.name}`")
         aggs.append(F.count_if(c.isNull()).alias(f"n{i}"))
-        blank = F.count_if(F.trim(c) == "") if isinstance(f.dataType, StringType) else F.lit(0).cast("bigint")
+        blank = F.count_if(~c.rlike(r"\S")) if isinstance(f.dataType, StringType) else F.lit(0).cast("bigint")
         aggs.append(blank.alias(f"b{i}"))
     one = df.agg(*aggs)
     rows = [F.struct(F.lit(f.name).alias("column"), F.lit(f.dataType.simpleString()).alias("type"),

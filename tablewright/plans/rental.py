@@ -11,10 +11,12 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tablewright.functions.text import strip_ws
 from tablewright.operators.clean import iqr_trim, scalar
 from tablewright.operators.components import connected_components
 from tablewright.operators.spatial import radius_count, radius_pairs
 from tablewright.operators.stats import pearson
+from tablewright.session import ensure_checkpoint_dir
 from tablewright.sources.tables import read_table, write_parquet
 
 DESCRIBE_COLUMNS = ["price", "minimum_nights", "number_of_reviews", "reviews_per_month", "availability_365"]
@@ -56,7 +58,7 @@ def host_audit(spark: SparkSession, data_dir: str) -> DataFrame:
         F.count(F.lit(1)).alias("listings"),
         F.min("calculated_host_listings_count").alias("reported_min"),
         F.max("calculated_host_listings_count").alias("reported_max"),
-        F.count_distinct(F.trim("host_name")).alias("names"),
+        F.count_distinct(strip_ws("host_name")).alias("names"),
     ).withColumn("mismatch", (F.col("reported_min") != F.col("listings")) | (F.col("reported_max") != F.col("listings"))) \
         .select("host_id", "listings", "reported_min", "reported_max", "mismatch", "names")
 
@@ -130,7 +132,7 @@ def _untrimmed_features(spark: SparkSession, data_dir: str) -> DataFrame:
     fill = scalar(l, F.avg("reviews_per_month"))
     counts = complaint_counts(spark, data_dir)
     return l.withColumn("reviews_per_month", F.coalesce(F.col("reviews_per_month"), fill)) \
-        .withColumn("neighbourhood_count", F.count(F.lit(1)).over(Window.partitionBy("neighbourhood"))) \
+        .join(l.groupBy("neighbourhood").agg(F.count(F.lit(1)).alias("neighbourhood_count")), "neighbourhood") \
         .join(counts, "id", "left")
 
 
@@ -138,7 +140,8 @@ def feature_table(spark: SparkSession, data_dir: str, fitted: list | None = None
     """Model-ready listings: filled reviews, complaint counts, neighbourhood size,
     upper outliers trimmed column by column (k = 7 for minimum nights and host
     listing counts, else 3)."""
-    return iqr_trim(_untrimmed_features(spark, data_dir), TRIM_ORDER, fitted=fitted).select(*FEATURE_COLUMNS)
+    ensure_checkpoint_dir(spark)
+    return iqr_trim(_untrimmed_features(spark, data_dir).checkpoint(), TRIM_ORDER, fitted=fitted).select(*FEATURE_COLUMNS)
 
 
 def write_feature_table(spark: SparkSession, data_dir: str, out_dir: str) -> dict[str, str]:

@@ -26,6 +26,8 @@ def ensure_checkpoint_dir(spark: SparkSession, fallback: str | None = None) -> s
     if current:
         spark.sparkContext.setCheckpointDir(current)
         return current
+    if not spark.sparkContext.master.startswith("local["):
+        raise RuntimeError("set spark.checkpoint.dir to a folder that all machines of the cluster share")
     path = fallback or tempfile.mkdtemp(prefix="tablewright-ckpt-")
     os.makedirs(path, exist_ok=True)
     spark.sparkContext.setCheckpointDir(path)
