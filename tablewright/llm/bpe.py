@@ -26,7 +26,7 @@ from tablewright.llm.tables import documents, lists, map_arrow
 #: A cut falls after about this many characters.
 CHUNK_CHARS = 1024
 #: Texts that a task remembers, of each level.
-REMEMBERED = 300_000
+REMEMBERED = 200_000
 _ROLL = 8  # characters that decide about a cut
 #: Runs that a tokenizer of words never joins: plain words, marks between them, and all
 #: else up to the next white space. Each has the white space before it.

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablewright.llm.tables import map_arrow, saved
+from tablewright.operators.order import global_row_number
 from tablewright.sources.tables import read_table
 
 DEGREE = 32
@@ -75,32 +76,34 @@ def _edge_batch(parts: list) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, (pa.int64(), pa.int64(), pa.float64()), strict=True)], ["node", "other", "score"])
 
 
-def _first_guess(nodes: DataFrame, seed: int, degree: int) -> DataFrame:
-    """Neighbours within blocks of nodes that lie close together along one random direction."""
+def _first_guess(nodes: DataFrame, degree: int) -> DataFrame:
+    """Neighbours within blocks of nodes that lie close together along random directions.
+
+    All nodes are sorted once along every direction and cut into blocks of `BLOCK`."""
 
     def place():
         def work(batch: pa.RecordBatch) -> pa.RecordBatch:
             v = _rows(batch["v"])
-            direction = np.random.default_rng(seed).normal(size=v.shape[1])
-            return pa.RecordBatch.from_arrays([batch["node"], batch["v"], pa.array(v @ direction / np.linalg.norm(v, axis=1))], ["node", "v", "place"])
+            directions = np.random.default_rng(0).normal(size=(v.shape[1], FIRST_GUESSES))
+            places = list(v @ directions / np.linalg.norm(v, axis=1, keepdims=True))
+            return pa.RecordBatch.from_arrays([batch["node"], batch["v"], pa.array(places, pa.list_(pa.float64()))], ["node", "v", "places"])
 
         return work
 
-    def run(batches):
-        for batch in batches:
-            ids, v = batch["node"].to_numpy(), _rows(batch["v"])
-            yield _edge_batch([_best_of_block(ids[a : a + BLOCK], v[a : a + BLOCK], degree) for a in range(0, len(ids), BLOCK)])
+    def compare(block: pa.Table) -> pa.Table:
+        block = block.combine_chunks()
+        return pa.Table.from_batches([_edge_batch([_best_of_block(block["node"].to_numpy(), _rows(block["v"].combine_chunks()), degree)])])
 
-    placed = map_arrow(nodes, nodes.withColumn("place", F.lit(0.0)).schema, place)
-    return placed.repartitionByRange("place").sortWithinPartitions("place").drop("place").mapInArrow(run, _EDGES)
+    n = max(1, nodes.count())
+    placed = map_arrow(nodes, nodes.withColumn("places", F.lit(None).cast("array<double>")).schema, place)
+    ordered = global_row_number(placed.select("node", "v", F.posexplode("places").alias("way", "place")), ["way", "place", "node"])
+    within = F.floor(F.pmod(F.col("rn") - 1, F.lit(n)) / BLOCK)
+    return ordered.select("way", within.alias("block"), "node", "v").groupBy("way", "block").applyInArrow(lambda t: compare(t.select(["node", "v"])), _EDGES)
 
 
 def build_graph(nodes: DataFrame, degree: int = DEGREE) -> DataFrame:
     """Edges (`node`, `other`, `score`) from each node to about its `degree` nearest others."""
-    guesses = _first_guess(nodes, 0, degree)
-    for seed in range(1, FIRST_GUESSES):
-        guesses = guesses.union(_first_guess(nodes, seed, degree))
-    graph = saved(_nearest(guesses, "node", degree), "ann-graph")
+    graph = saved(_nearest(_first_guess(nodes, degree), "node", degree), "ann-graph")
 
     def compare():
         def work(batch: pa.RecordBatch) -> pa.RecordBatch:

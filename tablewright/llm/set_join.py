@@ -31,7 +31,7 @@ from tablewright.operators.components import connected_components
 FREQUENT_TOKENS = 100_000
 FREQUENT_FROM = 20
 #: Tokens whose frequencies a task counts at once.
-TOKENS_COUNTED = 5_000_000
+TOKENS_COUNTED = 2_500_000
 FILTER_SLOTS = 1 << 20
 
 
@@ -83,7 +83,7 @@ def _prefixes(size: int, percent: int, frequent):
                 tokens = hasher(text)
                 if not len(tokens) or (node := _node(tokens)) in known:
                     continue
-                if len(known) > 500_000:
+                if len(known) > 100_000:
                     known.clear()
                 known.add(node)
                 at = np.minimum(np.searchsorted(last, tokens), len(last) - 1)

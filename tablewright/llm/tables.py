@@ -13,7 +13,7 @@ from tablewright.session import run_dir
 from tablewright.sources.tables import read_table, write_parquet
 
 #: Texts handled at once in a Python task hold about this many characters.
-CHARS_AT_ONCE = 8_000_000
+CHARS_AT_ONCE = 4_000_000
 
 
 def documents(spark: SparkSession, data_dir: str) -> DataFrame:
