@@ -11,6 +11,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 
+#: What both directions of CSV share. No text is likely to equal the mark for null.
+_CSV = {"header": True, "escape": '"', "nullValue": "\\N", "emptyValue": "", "ignoreLeadingWhiteSpace": False,
+        "ignoreTrailingWhiteSpace": False}
+
+
 def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
@@ -22,9 +27,8 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def read_csv(spark: SparkSession, paths, schema: StructType | str | None = None,
              sep: str = ",") -> DataFrame:
-    """Headed CSV; quoted fields may span lines (essay texts contain newlines)."""
-    reader = spark.read.option("header", True).option("multiLine", True) \
-        .option("escape", '"').option("sep", sep)
+    """Headed CSV as ``write_csv`` writes it; quoted fields may span lines."""
+    reader = spark.read.options(**_CSV).option("multiLine", True).option("sep", sep)
     if schema is not None:
         reader = reader.schema(schema)
     return reader.csv(paths)
@@ -50,7 +54,7 @@ def write_parquet(df: DataFrame, path: str, partition_by=None, mode: str = "erro
     writer.parquet(path)
 
 
-def write_csv(df: DataFrame, path: str, sep: str = ",", quote_all: bool = False,
-              mode: str = "errorifexists") -> None:
-    (df.write.mode(mode).option("header", True).option("sep", sep)
-     .option("quoteAll", quote_all).csv(path))
+def write_csv(df: DataFrame, path: str, sep: str = ",", mode: str = "errorifexists") -> None:
+    """Headed, quoted text that ``read_csv`` reads back unchanged: white space, quotes and
+    line breaks stay, and a null differs from an empty text."""
+    df.write.mode(mode).options(**_CSV).option("quoteAll", True).option("sep", sep).csv(path)
