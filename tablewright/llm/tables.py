@@ -48,6 +48,7 @@ def map_arrow(df: DataFrame, schema: str | StructType, start: Callable[[], Calla
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         work = start()
         yield from map(work, slices(batches))
+        pa.default_memory_pool().release_unused()  # the process waits for its next task
 
     return df.mapInArrow(run, schema)
 
