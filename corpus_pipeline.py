@@ -31,8 +31,11 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str)
 
 
 def drop_benchmark_texts(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Documents of which less than a twentieth is benchmark text."""
-    judged = judge_contamination(find_benchmark_passages(docs, read_table(spark, data_dir, "benchmark")))
+    """Documents of which less than a twentieth is benchmark text.
+
+    The passages are written first, so that no task runs two Python processes at once."""
+    found = saved(find_benchmark_passages(docs, read_table(spark, data_dir, "benchmark")), "benchmark-passages")
+    judged = judge_contamination(found)
     return docs.join(judged.where("contaminated").select("doc_id"), "doc_id", "left_anti").select(*docs.columns)
 
 
