@@ -25,13 +25,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablewright.llm.shingles import ShingleHasher
-from tablewright.llm.tables import documents, lists, map_arrow, saved, slices
+from tablewright.llm.tables import documents, lists, map_arrow, saved, slices, use_small_batches
 from tablewright.operators.components import connected_components
 
 FREQUENT_TOKENS = 100_000
 FREQUENT_FROM = 20
 #: Tokens whose frequencies a task counts at once.
-TOKENS_COUNTED = 2_500_000
+TOKENS_COUNTED = 1_500_000
 FILTER_SLOTS = 1 << 20
 
 
@@ -175,6 +175,7 @@ def similar_document_groups(docs: DataFrame, size: int = 5, percent: int = 80) -
     itself included. A null or empty text has no shingles and no links. Repeated rows
     are returned as often as given. Other columns are ignored."""
     spark, docs = docs.sparkSession, docs.select("doc_id", "text")
+    use_small_batches(spark)
     measured = saved(docs.mapInArrow(_measure(size), "doc_id long, n_shingles long, node long, token long, seen long"), "set-join-sizes")
     nodes = measured.where("token is null").select("doc_id", "n_shingles", "node")
     common = measured.where("token is not null").groupBy("token").agg(F.sum("seen").alias("seen")).where(F.col("seen") > FREQUENT_FROM)

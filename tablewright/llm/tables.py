@@ -14,6 +14,8 @@ from tablewright.sources.tables import read_table, write_parquet
 
 #: Texts handled at once in a Python task hold about this many characters.
 CHARS_AT_ONCE = 4_000_000
+ROWS_AT_ONCE = 2_000
+_BATCH_ROWS = "spark.sql.execution.arrow.maxRecordsPerBatch"
 
 
 def documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -33,6 +35,13 @@ def is_held_out(doc_id: str = "doc_id"):
     return F.crc32(F.col(doc_id).cast("string")) % 5 == 0
 
 
+def use_small_batches(spark: SparkSession) -> None:
+    """Send at most `ROWS_AT_ONCE` rows at a time to Python in this session. Texts can be
+    long, and both sides hold a whole batch."""
+    if int(spark.conf.get(_BATCH_ROWS)) not in range(1, ROWS_AT_ONCE + 1):
+        spark.conf.set(_BATCH_ROWS, ROWS_AT_ONCE)
+
+
 def slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The batches cut so that none holds much more than `CHARS_AT_ONCE`, but for single long texts."""
     for batch in batches:
@@ -50,6 +59,7 @@ def map_arrow(df: DataFrame, schema: str | StructType, start: Callable[[], Calla
         yield from map(work, slices(batches))
         pa.default_memory_pool().release_unused()  # the process waits for its next task
 
+    use_small_batches(df.sparkSession)
     return df.mapInArrow(run, schema)
 
 
