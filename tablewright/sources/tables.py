@@ -7,13 +7,17 @@ happen in the Parquet scan, so jobs select only the columns they use.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructType
 
 
 #: What both directions of CSV share. No text is likely to equal the mark for null.
 _CSV = {"header": True, "escape": '"', "nullValue": "\\N", "emptyValue": "", "ignoreLeadingWhiteSpace": False,
         "ignoreTrailingWhiteSpace": False}
+_DELIMITED = {"header": True, "quote": "", "emptyValue": "", "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -36,9 +40,10 @@ def read_csv(spark: SparkSession, paths, schema: StructType | str | None = None,
 
 def read_delimited(spark: SparkSession, paths, schema: StructType | str,
                    sep: str = "!;!") -> DataFrame:
-    """Unquoted text with a (possibly multi-character) field separator."""
-    return (spark.read.option("header", True).option("sep", sep).option("quote", "")
-            .schema(schema).csv(paths))
+    """Headed text as ``write_delimited`` writes it; empty texts are read as such."""
+    rows = spark.read.options(**_DELIMITED).option("sep", sep).schema(schema).csv(paths)
+    texts = {f.name: F.regexp_replace(F.coalesce(f.name, F.lit("")), r"\\(.)", "$1") for f in rows.schema if f.dataType == StringType()}
+    return rows.withColumns(texts)
 
 
 def read_json_lines(spark: SparkSession, paths, schema: StructType | str) -> DataFrame:
@@ -58,3 +63,13 @@ def write_csv(df: DataFrame, path: str, sep: str = ",", mode: str = "errorifexis
     """Headed, quoted text that ``read_csv`` reads back unchanged: white space, quotes and
     line breaks stay, and a null differs from an empty text."""
     df.write.mode(mode).options(**_CSV).option("quoteAll", True).option("sep", sep).csv(path)
+
+
+def write_delimited(df: DataFrame, path: str, sep: str = "!;!", mode: str = "errorifexists") -> None:
+    """Headed, unquoted text whose fields are separated by ``sep``, one row a line.
+
+    Texts may not hold line breaks. A backslash stands before those characters of a text
+    that would else be taken for a separator."""
+    begins = rf"([\\{re.escape(sep[0])}])"
+    texts = {f.name: F.regexp_replace(f.name, begins, r"\\$1") for f in df.schema if f.dataType == StringType()}
+    df.withColumns(texts).write.mode(mode).options(**_DELIMITED).option("sep", sep).csv(path)
