@@ -2,18 +2,16 @@
 
 A rolling hash over the last few characters decides where a text is cut, so that
 documents with a passage in common are cut alike inside it. A chunk that was seen
-before isn't encoded again. Chunks are cut on two levels: long ones, which copies
-share, and within new ones words and the marks between them, of which every text repeats
-many. Long chunks are cut before a single blank. Where a tokenizer's ids could still depend on
-what lies across a cut, the text around it is encoded as a whole too, over an ever
-wider window, until both ways agree; chunks that never do are encoded as one.
+before isn't encoded again. Chunks are cut before a single blank. As a tokenizer's ids
+could still depend on what lies across a cut, the text around it is encoded as a whole
+too, over an ever wider window, until both ways agree; chunks that never do are encoded
+as one.
 """
 
 from __future__ import annotations
 
 import hashlib
 import os
-import re
 from functools import cache
 
 import numpy as np
@@ -25,16 +23,10 @@ from tablewright.llm.tables import documents, lists, map_arrow
 
 #: A cut falls after about this many characters.
 CHUNK_CHARS = 1024
-#: Texts that a task remembers, of each level.
-REMEMBERED = 200_000
+#: Chunks, and pairs of words around a cut, that a task remembers.
+REMEMBERED, REMEMBERED_JOINS = 12_500, 50_000
 _ROLL = 8  # characters that decide about a cut
-#: Runs that a tokenizer of words never joins: plain words, marks between them, and all
-#: else up to the next white space. Each has the white space before it.
-_WORD, _MARK = "A-Za-z0-9À-ÖØ-öø-ɏ", r"!-&(-/:-@\[-`{-~"
-_RUNS = re.compile(rf"\s*(?:[{_WORD}']*[{_WORD}](?=[{_MARK}\s]|$)|[{_MARK}]+(?=[{_WORD}\s]|$)|\S+)|\s+")
 _SOLID = np.array([c > 32 and not chr(c).isspace() for c in range(0x3001)] + [True])
-#: Texts that runs may begin and end with, to try whether a tokenizer joins any two.
-_SAMPLES = ("a", "1", ".", "é", " a", " 1", " .", "\na")
 
 
 @cache
@@ -69,15 +61,8 @@ class ChunkEncoder:
 
     def __init__(self, path: str, size: int = CHUNK_CHARS):
         self.tokenizer, self.size = _tokenizer(path), size
-        self.short: dict[str, bytes] = {}
         self.long: dict[bytes, np.ndarray] = {}
         self.joins: dict[tuple[str, str], bool] = {}
-        added = self.tokenizer.get_added_tokens_decoder()
-        self.added = [t.content for t in added.values()]
-        plain = [i for i, t in added.items() if not (t.lstrip or t.rstrip or t.normalized or t.single_word)]
-        self.mark_id = plain[0] if plain else None
-        pairs = [(a, b) for a in _SAMPLES for b in _SAMPLES if len(_RUNS.findall(a + b)) == 2]
-        self.in_runs = self.mark_id is not None and all(self._plain([a, b]) == self._split(a, b) for a, b in pairs)
 
     def _plain(self, texts: list[str]) -> list[tuple[int, ...]]:
         return [tuple(e.ids) for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
@@ -97,44 +82,25 @@ class ChunkEncoder:
                 tail, head = " " * (words < len(a)) + " ".join(a[-words:]), " ".join(b[: words + 1])
                 known = self._split(tail, head) == self._plain([tail, head])
                 words *= 2
-            if len(self.joins) > REMEMBERED // 4:
+            if len(self.joins) > REMEMBERED_JOINS:
                 self.joins.clear()
             self.joins[key] = known
         return known
 
-    def _encode_new(self, text: str) -> np.ndarray:
-        """A chunk's ids, from those of its runs where the tokenizer never looks across blanks."""
-        if not self.in_runs or any(t in text for t in self.added):
-            return np.array(self._plain([text])[0], dtype=np.int32)
-        runs, known = _RUNS.findall(text), self.short
-        if new := list(set(runs).difference(known)):
-            if len(known) > REMEMBERED:
-                known.clear()
-                new = list(set(runs))
-            known.update(zip(new, self._encode_runs(new), strict=True))
-        return np.frombuffer(b"".join(map(known.__getitem__, runs)), dtype=np.int32)
-
-    def _encode_runs(self, runs: list[str]) -> list[bytes]:
-        """Ids of short texts: one call encodes them all, with a special token between any two."""
-        ids = np.array(self._plain([self.tokenizer.id_to_token(self.mark_id).join(runs)])[0], dtype=np.int32)
-        ends = [*np.flatnonzero(ids == self.mark_id).tolist(), len(ids)]
-        raw = ids.tobytes()
-        return [raw[4 * a : 4 * b] for a, b in zip([0, *[e + 1 for e in ends[:-1]]], ends, strict=True)]
-
     def encode(self, text: str | None) -> np.ndarray:
         if not text:
             return np.empty(0, np.int32)
         parts = chunks(text, self.size)
         for at in range(len(parts) - 1, 0, -1):
-            if not self.in_runs and not self._agrees(parts[at - 1], parts[at]):
+            if not self._agrees(parts[at - 1], parts[at]):
                 parts[at - 1 : at + 1] = [parts[at - 1] + parts[at]]
         found = []
         for part in parts:
             key = hashlib.blake2b(part.encode("utf-8", "surrogatepass"), digest_size=16).digest()
             if (ids := self.long.get(key)) is None:
-                if len(self.long) > REMEMBERED // 16:
+                if len(self.long) > REMEMBERED:
                     self.long.clear()
-                ids = self.long[key] = self._encode_new(part)
+                ids = self.long[key] = np.array(self._plain([part])[0], dtype=np.int32)
             found.append(ids)
         return np.concatenate(found)
 

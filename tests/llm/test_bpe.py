@@ -18,7 +18,8 @@ def texts():
     parts = ["it's", "The", "naïve", "é", "́x", "12345", "...", "a\x00b", "<|endoftext|>", "<|startoftext|>x", " ", "​", "\x1c", "\x85", "ΣΑΣ", "İ", "日本語", "\U0001f600", "don 't", "  ", "\n", " \n ", "\t", "don", "'t"]
     made = [" ".join(rng.choice(parts) for _ in range(n)) for n in (1, 3, 50, 400, 3000)]
     shared = made[3]
-    return [None, "", " ", "  a  b ", "\n\na", *parts, *made, shared + " end", "start " + shared, "word " * 20_000, "x" * 50_000]
+    joined = ["BELEDİYESİ, İ. (İ)", "a\x1c.", ".\x1c. \x1d, b\x1e! \x1f?"]  # marks that join what stands before them
+    return [None, "", " ", "  a  b ", "\n\na", *joined, " ".join(joined * 50), *parts, *made, shared + " end", "start " + shared, "word " * 20_000, "x" * 50_000]
 
 
 def test_same_ids_as_the_whole_text(path):
