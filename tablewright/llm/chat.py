@@ -14,6 +14,7 @@ from dataclasses import dataclass
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import VariantType
 
 START, END = "<|im_start|>", "<|im_end|>\n"
 TRAINED_ROLE = "assistant"
@@ -63,13 +64,15 @@ def fingerprint(record: Column) -> Column:
 def canonical_turns(records: DataFrame, layouts: tuple[Layout, ...] = LAYOUTS) -> DataFrame:
     """One row per turn: the other columns of `records`, `layout`, `position`, `role`, `text`.
 
-    `records` has a JSON text `record`. One that is null, no JSON or in no known layout
-    gives one row with null `layout`, `position`, `role` and `text`, so that it can be set
-    aside. Missing roles and texts are empty. Columns of these names are replaced."""
+    `records` has a `record`, a variant or JSON text. One that is null, no JSON or in no known
+    layout gives one row with null `layout`, `position`, `role` and `text`, so that it can be
+    set aside. So does JSON with a string of over 20,000,000 characters, which Spark can't
+    parse; a variant may hold longer ones. Missing roles and texts are empty. Columns of these names are replaced."""
     examples = records.sparkSession.createDataFrame([(x.name, e) for x in layouts for e in x.examples], "name string, record string")
     known = examples.select("name", fingerprint(F.parse_json("record")).alias("print")).collect()
     kept = [c for c in records.columns if c not in ("record", "layout", "position", "role", "text")]
-    parsed = records.select(*kept, F.try_parse_json("record").alias("record"))
+    is_variant = isinstance(records.schema["record"].dataType, VariantType)
+    parsed = records.select(*kept, (F.col("record") if is_variant else F.try_parse_json("record")).alias("record"))
     name, turns = F.lit(None).cast("string"), F.lit(None).cast(_TURNS)
     for layout in layouts:
         own = F.col("_print").isin(*(r["print"] for r in known if r["name"] == layout.name))
@@ -85,8 +88,11 @@ def format_turns(turns: DataFrame) -> DataFrame:
     """`turns` with `formatted` in place of `role` and `text`, and the range of it that a
     model learns from, `loss_start` to `loss_end` (code points, null but for the assistant's turns).
 
-    The texts of a conversation's turns, joined in order, are its formatted text."""
+    The texts of a conversation's turns, joined in order, are its formatted text. Rows with a
+    null `layout` hold no turn and stop the job with an error; set them aside before."""
     head = F.concat(F.lit(START), F.url_encode(F.coalesce("role", F.lit(""))), F.lit("\n"))
+    if "layout" in turns.columns:
+        head = F.when(F.col("layout").isNull(), F.raise_error(F.lit("A record in no known layout can't be formatted"))).otherwise(head)
     body = F.regexp_replace(F.coalesce("text", F.lit("")), r"<(\\*)\|", r"<\\$1|")
     learned = F.col("role") == TRAINED_ROLE
     made = turns.withColumns({"_head": head, "_body": body})
@@ -148,6 +154,6 @@ def digest_conversations(formatted: DataFrame) -> DataFrame:
 def conversation_digests(conversations: DataFrame) -> DataFrame:
     """Format the turns of `conversations` (`conv_id`, `turn`, `role`, `text`) and digest
     what reading them back gives."""
-    record = F.to_json(F.struct(F.coalesce("role", F.lit("")).alias("role"), F.coalesce("text", F.lit("")).alias("text")))
+    record = F.to_variant_object(F.struct(F.coalesce("role", F.lit("")).alias("role"), F.coalesce("text", F.lit("")).alias("text")))
     turns = canonical_turns(conversations.select("conv_id", "turn", record.alias("record")))
     return digest_conversations(format_turns(turns))

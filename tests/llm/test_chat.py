@@ -1,6 +1,9 @@
 import hashlib
 import json
 
+import pytest
+from pyspark.sql import functions as F
+
 from tablewright.llm.chat import canonical_turns, conversation_digests, format_turns, read_turns
 
 # Chat turns made up for the test; some hold the template's own control strings.
@@ -45,3 +48,17 @@ def test_digests(spark):
         assert got[c].loss_sha256 == hashlib.sha256(loss.encode()).hexdigest()
     empty = spark.createDataFrame([], "conv_id long, turn long, role string, text string")
     assert conversation_digests(empty).count() == 0
+
+
+def test_very_long_turn(spark):
+    size = 20_000_100
+    turn = spark.range(1).select(F.lit(1).cast("long").alias("conv_id"), F.lit(0).cast("long").alias("turn"), F.lit("assistant").alias("role"), F.repeat(F.lit("x"), F.lit(size)).alias("text"))
+    got = conversation_digests(turn).first()
+    assert (got.n_turns, got.loss_chars) == (1, size)
+    assert got.loss_sha256 == hashlib.sha256(b"x" * size).hexdigest()
+
+
+def test_records_without_a_layout_are_not_formatted(spark):
+    turns = canonical_turns(spark.createDataFrame([("{broken",)], "record string"))
+    with pytest.raises(Exception, match="no known layout"):
+        format_turns(turns).collect()
