@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import hashlib
 import re
+from importlib.resources import files
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -37,7 +38,33 @@ SPECIAL, DIRECT, INDIRECT, OR CONSEQUENTIAL DAMAGES OR ANY DAMAGES WHATSOEVER RE
 PROFITS, WHETHER IN AN ACTION OF CONTRACT, NEGLIGENCE OR OTHER TORTIOUS ACTION, ARISING OUT OF OR IN CONNECTION
 WITH THE USE OR PERFORMANCE OF THIS SOFTWARE."""
 
+_BSD = """Redistribution and use in source and binary forms, with or without modification, are permitted provided that
+the following conditions are met:
+{}Redistributions of source code must retain the above copyright notice, this list of conditions and the following
+disclaimer.
+{}Redistributions in binary form must reproduce the above copyright notice, this list of conditions and the following
+disclaimer in the documentation and/or other materials provided with the distribution.
+"""
+_BSD_NAMES = """{}Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote
+products derived from this software without specific prior written permission.
+"""
+_BSD_AS_IS = """THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS "AS IS" AND ANY EXPRESS OR IMPLIED
+WARRANTIES, INCLUDING, BUT NOT LIMITED TO, THE IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS FOR A PARTICULAR
+PURPOSE ARE DISCLAIMED. IN NO EVENT SHALL THE COPYRIGHT HOLDER OR CONTRIBUTORS BE LIABLE FOR ANY DIRECT, INDIRECT,
+INCIDENTAL, SPECIAL, EXEMPLARY, OR CONSEQUENTIAL DAMAGES (INCLUDING, BUT NOT LIMITED TO, PROCUREMENT OF SUBSTITUTE
+GOODS OR SERVICES; LOSS OF USE, DATA, OR PROFITS; OR BUSINESS INTERRUPTION) HOWEVER CAUSED AND ON ANY THEORY OF
+LIABILITY, WHETHER IN CONTRACT, STRICT LIABILITY, OR TORT (INCLUDING NEGLIGENCE OR OTHERWISE) ARISING IN ANY WAY OUT
+OF THE USE OF THIS SOFTWARE, EVEN IF ADVISED OF THE POSSIBILITY OF SUCH DAMAGE."""
+
+
+def _bsd(clauses: int, text: str) -> list[tuple[str, str]]:
+    """The forms of a BSD licence: with a title, reserved rights and numbers, or without."""
+    starts = [title + rights for title in ("", f"BSD {clauses}-Clause License\n") for rights in ("", "All rights reserved.\n")]
+    return [(f"BSD-{clauses}-Clause", start + text.format(*numbers)) for start in starts for numbers in (("1. ", "2. ", "3. "), ("", "", ""))]
+
+
 #: Licence and text. Full texts are those of the licences, without title and copyright line.
+#: Long ones are files in `licence_texts`.
 KNOWN_TEXTS = (
     ("MIT", _MIT),
     ("MIT", "MIT License\n" + _MIT),
@@ -45,6 +72,8 @@ KNOWN_TEXTS = (
     ("ISC", _ISC + _AS_IS),
     ("ISC", "ISC License\n" + _ISC + _AS_IS),
     ("0BSD", _ISC.partition(", provided")[0] + ".\n" + _AS_IS),
+    *_bsd(2, _BSD + _BSD_AS_IS),
+    *_bsd(3, _BSD + _BSD_NAMES + _BSD_AS_IS),
     ("MIT", "Released under the MIT License."),
     ("MIT", "Licensed under the MIT License."),
     ("Apache-2.0", "Licensed under the Apache License, Version 2.0."),
@@ -75,17 +104,27 @@ def canonical(text: str) -> str:
     return " ".join(SPELLINGS.get(w, w) for w in words)
 
 
-def _digest(text: str | None) -> str | None:
-    words = canonical(text or "")
+def _digest(words: str) -> str | None:
     return hashlib.sha256(words.encode("utf-8", "surrogatepass")).hexdigest() if words else None
 
 
+def known_licences(spark: SparkSession) -> DataFrame:
+    """`licence` and `text` of `KNOWN_TEXTS` and of the long licences, these also without
+    the advice that follows their terms."""
+    rows = list(KNOWN_TEXTS)
+    for file in files(__package__).joinpath("licence_texts").iterdir():
+        text = file.read_text("utf-8")
+        terms, end, _ = text.partition("END OF TERMS AND CONDITIONS")
+        rows += [(file.name.removesuffix(".txt"), form) for form in {text, terms, terms + end}]
+    return spark.createDataFrame(rows, "licence string, text string")
+
+
 def licence_digests(known: DataFrame) -> DataFrame:
     """`key` and `licence` of each canonical text of `known` (`licence`, `text`). Of licences
     with equal texts, the first in order counts."""
 
     def work(batch: pa.RecordBatch) -> pa.RecordBatch:
-        return pa.RecordBatch.from_arrays([pa.array(map(_digest, batch["text"].to_pylist()), pa.string()), batch["licence"]], ["key", "licence"])
+        return pa.RecordBatch.from_arrays([pa.array([_digest(canonical(t or "")) for t in batch["text"].to_pylist()], pa.string()), batch["licence"]], ["key", "licence"])
 
     digests = map_arrow(known.select("licence", "text"), "key string, licence string", lambda: work)
     return digests.where("key is not null").groupBy("key").agg(F.min("licence").alias("licence"))
@@ -95,15 +134,13 @@ def find_licences(docs: DataFrame, known: DataFrame) -> DataFrame:
     """Per `doc_id` of `docs` (`doc_id`, `text`): `digest` of its canonical text, `licence` if
     the whole text is a known one, and `notices`, the sorted licences of its lines.
 
-    `known` has `licence` and `text`. A text without a word has no digest and no licence.
-    Only lines of up to twice the length of the longest one-line text are looked up."""
-    one_line = known.where(~F.trim("text").contains("\n")).agg(F.max(F.length("text"))).first()[0]
-    longest = 2 * (one_line or 0)
+    `known` has `licence` and `text`. A text without a word has no digest and no licence."""
 
     def work(batch: pa.RecordBatch) -> pa.RecordBatch:
-        texts = [t or "" for t in batch["text"].to_pylist()]
-        lines = [list({_digest(line) for line in t.split("\n") if len(line) <= longest} - {None}) for t in texts]
-        return pa.RecordBatch.from_arrays([batch["doc_id"].cast(pa.int64()), pa.array(map(_digest, texts), pa.string()), pa.array(lines, pa.list_(pa.string()))], ["doc_id", "digest", "lines"])
+        # the canonical form of a text is that of its lines, joined
+        texts = [[words for line in (t or "").split("\n") if (words := canonical(line))] for t in batch["text"].to_pylist()]
+        whole, lines = [_digest(" ".join(t)) for t in texts], [list(map(_digest, set(t))) for t in texts]
+        return pa.RecordBatch.from_arrays([batch["doc_id"].cast(pa.int64()), pa.array(whole, pa.string()), pa.array(lines, pa.list_(pa.string()))], ["doc_id", "digest", "lines"])
 
     found = map_arrow(docs.select("doc_id", "text"), "doc_id long, digest string, lines array<string>", lambda: work)
     parts = F.concat(F.array(F.struct(F.lit(True).alias("whole"), F.col("digest").alias("key"))), F.transform("lines", lambda x: F.struct(F.lit(False).alias("whole"), x.alias("key"))))
@@ -115,5 +152,4 @@ def find_licences(docs: DataFrame, known: DataFrame) -> DataFrame:
 
 def document_licences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Licence texts and notices in every document."""
-    known = spark.createDataFrame(list(KNOWN_TEXTS), "licence string, text string")
-    return find_licences(documents(spark, data_dir), known)
+    return find_licences(documents(spark, data_dir), known_licences(spark))

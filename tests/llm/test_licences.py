@@ -1,4 +1,4 @@
-from tablewright.llm.licences import KNOWN_TEXTS, canonical, document_licences, find_licences
+from tablewright.llm.licences import KNOWN_TEXTS, canonical, document_licences, find_licences, known_licences
 
 
 def test_canonical_form():
@@ -19,6 +19,25 @@ def test_whole_texts_and_lines(spark, docs_of):
     assert len(nothing) == len(texts) and all(r.licence is None for r in nothing)
 
 
+def test_long_lines(spark, docs_of):
+    mit, notice = " ".join(KNOWN_TEXTS[0][1].split()), "Released under the MIT License."
+    texts = [f"A made up page.\n{mit}\nMore.", f"Words.\n{'=' * 200} {notice} {'=' * 200}"]
+    assert [r.notices for r in find_licences(docs_of(texts), known_licences(spark)).collect()] == [["MIT"]] * 2
+
+
+def test_full_texts(spark, docs_of):
+    known = known_licences(spark).where("length(text) > 500").collect()
+    assert {r.licence for r in known} >= {"Apache-2.0", "BSD-2-Clause", "BSD-3-Clause", "GPL-2.0", "GPL-3.0", "LGPL-2.1", "LGPL-3.0", "MPL-2.0", "CC0-1.0"}
+    found = find_licences(docs_of(["Copyright (c) 2020 A. Writer (made up)\n\n" + r.text.upper() for r in known]), known_licences(spark))
+    assert {r.doc_id: r.licence for r in found.collect()} == {i: r.licence for i, r in enumerate(known)}
+
+
+def test_canonical_form_is_that_of_the_lines(spark, sf0001):
+    texts = [r.text for r in spark.read.parquet(f"{sf0001}/documents.parquet").collect()]
+    for text in [*texts, "©\n\n (c) 2020 x\nΣΑΣ\nword", *(t for _, t in KNOWN_TEXTS)]:
+        assert canonical(text) == " ".join(filter(None, map(canonical, text.split("\n"))))
+
+
 def test_notices_of_the_corpus(spark, sf001):
     texts = {r.doc_id: r.text for r in spark.read.parquet(f"{sf001}/documents.parquet").collect()}
     found = document_licences(spark, sf001).collect()
