@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablewright.llm.tables import documents, map_arrow
+from tablewright.llm.tables import documents, map_arrow, saved
 from tablewright.sources.tables import read_table
 
 WINDOW = 13
@@ -75,9 +75,13 @@ def find_benchmark_passages(docs: DataFrame, benchmark: DataFrame, window: int =
     exclusive) and the item; it has no item where the item has no id. Null and empty texts
     have no words. A benchmark of over `chars` characters is split by item into parts, and
     the texts are scanned once for each."""
-    schema = f"doc_id long, n_words long, spans array<{SPAN}>"
+    schema = f"row long, doc_id long, n_words long, spans array<{SPAN}>"
     total = benchmark.agg(F.sum(F.length("text"))).first()[0] or 0
     parts = total // chars + 1
+    # ids may be missing or repeated, so the scans are merged by a number that each row keeps
+    rows = docs.select(F.monotonically_increasing_id().alias("row"), "doc_id", "text")
+    if parts > 1:
+        rows = saved(rows, "benchmark-texts")
     scans = []
     for part in range(parts):
         own = benchmark.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(parts)) == part)
@@ -96,17 +100,17 @@ def find_benchmark_passages(docs: DataFrame, benchmark: DataFrame, window: int =
                     counts.append(len(found))
                     spans.append([{"first_word": a, "last_word": b, "start": places[a][0], "end": places[b][1], "item_id": i} for a, b, ids in hits for i in ids])
                 kind = pa.list_(pa.struct([("first_word", pa.int32()), ("last_word", pa.int32()), ("start", pa.int32()), ("end", pa.int32()), ("item_id", pa.string())]))
-                return pa.RecordBatch.from_arrays([batch["doc_id"].cast(pa.int64()), pa.array(counts, pa.int64()), pa.array(spans, kind)], ["doc_id", "n_words", "spans"])
+                return pa.RecordBatch.from_arrays([batch["row"], batch["doc_id"].cast(pa.int64()), pa.array(counts, pa.int64()), pa.array(spans, kind)], ["row", "doc_id", "n_words", "spans"])
 
             return work
 
-        scans.append(map_arrow(docs.select("doc_id", "text"), schema, start))
+        scans.append(map_arrow(rows, schema, start))
     if parts == 1:
-        return scans[0]
+        return scans[0].drop("row")
     merged = scans[0]
     for more in scans[1:]:
         merged = merged.unionByName(more)
-    return merged.groupBy("doc_id").agg(F.first("n_words").alias("n_words"), F.flatten(F.collect_list("spans")).alias("spans"))
+    return merged.groupBy("row").agg(F.first("doc_id").alias("doc_id"), F.first("n_words").alias("n_words"), F.flatten(F.collect_list("spans")).alias("spans")).drop("row")
 
 
 def judge_contamination(found: DataFrame) -> DataFrame:

@@ -52,3 +52,12 @@ def test_empty_benchmark(spark, docs_of):
     benchmark = spark.createDataFrame([], "item_id long, text string")
     rows = judge_contamination(find_benchmark_passages(docs_of(["a b", None]), benchmark)).collect()
     assert [(r.n_words, r.n_hit, r.contaminated) for r in sorted(rows)] == [(2, 0, False), (0, 0, False)]
+
+
+def test_rows_that_share_an_id_in_several_scans(spark):
+    draw = lambda a: " ".join(f"word{i}" for i in range(a, a + 40))
+    benchmark = spark.createDataFrame([(str(a), draw(a)) for a in range(0, 400, 40)], "item_id string, text string")
+    docs = spark.createDataFrame([(1, draw(0)), (1, draw(0)), (1, "more " + draw(40)), (None, draw(80)), (None, "other")], "doc_id long, text string")
+    found = lambda chars: sorted((str(r.doc_id), r.n_words, sorted(map(str, r.spans))) for r in find_benchmark_passages(docs, benchmark, chars=chars).collect())
+    assert found(500) == found(10**6)
+    assert len(found(500)) == 5
