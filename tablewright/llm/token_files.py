@@ -48,13 +48,15 @@ def _serialised(ids: np.ndarray, width: int) -> bytes:
 def train_dictionary(docs: DataFrame, tokenizer: str, end: int) -> tuple[int, bytes]:
     """The width of an id in bytes, and a dictionary for the ids of short documents.
 
-    It learns from the `SAMPLE_DOCUMENTS` documents with the smallest hash of their text; with
-    too few of them, the dictionary is empty."""
+    It learns from up to `SAMPLE_DOCUMENTS` different texts with a small hash; with too few of
+    them, the dictionary is empty."""
     import zstandard
 
     encode = ByteLevelEncoder(tokenizer)
     width = 2 if max(end, encode.whole.get_vocab_size()) <= 1 << 16 else 4
-    short = docs.where(F.length("text").between(1, SAMPLE_CHARS)).select("text")
+    share = min(1, 2 * SAMPLE_DOCUMENTS / max(1, docs.count()))
+    drawn = F.shiftrightunsigned(F.xxhash64("text"), 24) < int(share * 2**40)
+    short = docs.where(drawn & F.length("text").between(1, SAMPLE_CHARS)).select("text").distinct()
     texts = [r.text for r in short.orderBy(F.xxhash64("text"), "text").limit(SAMPLE_DOCUMENTS).collect()]
     samples = [_serialised(np.append(encode(t), end), width) for t in texts]
     try:
