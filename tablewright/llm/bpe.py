@@ -12,13 +12,13 @@ from __future__ import annotations
 
 import hashlib
 import os
-from functools import cache
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tablewright.llm.byte_level import encoder_of
 from tablewright.llm.tables import documents, lists, map_arrow
 
 #: A cut falls after about this many characters.
@@ -29,17 +29,6 @@ _ROLL = 8  # characters that decide about a cut
 _SOLID = np.array([c > 32 and not chr(c).isspace() for c in range(0x3001)] + [True])
 
 
-@cache
-def _tokenizer(path: str):
-    from tokenizers import Tokenizer
-
-    os.environ["TOKENIZERS_PARALLELISM"] = "false"
-    loaded = Tokenizer.from_file(path)
-    loaded.no_truncation()
-    loaded.no_padding()
-    return loaded
-
-
 def chunks(text: str, size: int = CHUNK_CHARS) -> list[str]:
     """`text` cut before single blanks that the rolling hash selects."""
     points = np.frombuffer(text.encode("utf-32-le", "surrogatepass"), dtype=np.uint32)
@@ -60,12 +49,12 @@ class ChunkEncoder:
     """Encodes texts as the tokenizer in `path` does, without special tokens around them."""
 
     def __init__(self, path: str, size: int = CHUNK_CHARS):
-        self.tokenizer, self.size = _tokenizer(path), size
+        self.encoder, self.size = encoder_of(path), size
         self.long: dict[bytes, np.ndarray] = {}
         self.joins: dict[tuple[str, str], bool] = {}
 
     def _plain(self, texts: list[str]) -> list[tuple[int, ...]]:
-        return [tuple(e.ids) for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+        return [tuple(self.encoder(t).tolist()) for t in texts]
 
     def _split(self, left: str, right: str) -> list[tuple[int, ...]]:
         """The ids of two texts encoded as one, divided after as many as `left` has alone."""
@@ -100,12 +89,12 @@ class ChunkEncoder:
             if (ids := self.long.get(key)) is None:
                 if len(self.long) > REMEMBERED:
                     self.long.clear()
-                ids = self.long[key] = np.array(self._plain([part])[0], dtype=np.int32)
+                ids = self.long[key] = self.encoder(part).astype(np.int32)
             found.append(ids)
         return np.concatenate(found)
 
     def decode(self, ids: np.ndarray) -> str:
-        return self.tokenizer.decode(ids.tolist(), skip_special_tokens=False)
+        return self.encoder.whole.decode(ids.tolist(), skip_special_tokens=False)
 
 
 def encode_documents(docs: DataFrame, tokenizer: str, size: int = CHUNK_CHARS) -> DataFrame:

@@ -6,6 +6,7 @@ import pytest
 from tokenizers import Tokenizer
 
 from tablewright.llm.bpe import ChunkEncoder, chunks, decode_documents, document_tokens, encode_documents
+from tablewright.llm.byte_level import LibraryEncoder, encoder_of
 
 
 @pytest.fixture(scope="module", params=["word_bpe_49k.json", "byte_bpe_50k.json"])
@@ -31,6 +32,16 @@ def test_same_ids_as_the_whole_text(path):
         assert encoder.decode(got) == whole.decode(want, skip_special_tokens=False)
 
 
+def test_quick_encoders_equal_the_library(path):
+    whole, encode = Tokenizer.from_file(path), encoder_of(path)
+    assert type(encode) is not LibraryEncoder
+    every = [f"A{c}1 {c}B {c}{c}'S" for c in map(chr, range(1, 0x10000)) if not "\ud800" <= c <= "\udfff"]
+    for at in range(0, len(every), 5000):
+        part = every[at : at + 5000]
+        for text, want in zip(part, whole.encode_batch_fast(part, add_special_tokens=False), strict=True):
+            assert encode(text).tolist() == want.ids, repr(text)
+
+
 def test_chunks_of_a_shared_passage_are_cut_alike():
     rng = random.Random(2)
     draw = lambda n: " ".join("".join(rng.choices("abcdefg", k=rng.randint(1, 9))) for _ in range(n))
