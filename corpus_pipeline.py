@@ -25,18 +25,18 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """The document with the smallest id of each group of near duplicates."""
-    kept = similar_document_groups(docs).where("doc_id = component_id").select("doc_id").distinct()
-    return docs.join(kept, "doc_id", "left_semi").select(*docs.columns)
+    """The first document of each group of near duplicates. Rows count one by one, as ids may be missing or repeated."""
+    rows = docs.withColumn("_row", F.monotonically_increasing_id())
+    kept = similar_document_groups(rows.select(F.col("_row").alias("doc_id"), "text")).where("doc_id = component_id")
+    return rows.join(kept.select(F.col("doc_id").alias("_row")), "_row", "left_semi").select(*docs.columns)
 
 
 def drop_benchmark_texts(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents of which less than a twentieth is benchmark text.
 
     The passages are written first, so that no task runs two Python processes at once."""
-    found = saved(find_benchmark_passages(docs, read_table(spark, data_dir, "benchmark")), "benchmark-passages")
-    judged = judge_contamination(found)
-    return docs.join(judged.where("contaminated").select("doc_id"), "doc_id", "left_anti").select(*docs.columns)
+    found = find_benchmark_passages(docs, read_table(spark, data_dir, "benchmark"), keep=docs.columns)
+    return judge_contamination(saved(found, "benchmark-passages")).where("not contaminated").select(*docs.columns)
 
 
 def mask_private_spans(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

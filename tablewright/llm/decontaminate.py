@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import hashlib
 import re
+from collections.abc import Sequence
 
 import ahocorasick
 import numpy as np
@@ -67,56 +68,52 @@ def _char_places(text: str, numbers: set[int]) -> dict[int, tuple[int, int]]:
     return {i: (int(before[m.start()]), int(before[m.end()])) for i, m in enumerate(_WORD.finditer(lower)) if i in numbers}
 
 
-def find_benchmark_passages(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW, chars: int = CHARS_PER_AUTOMATON) -> DataFrame:
-    """Per row of `docs`: `doc_id`, `n_words` and `spans`, the benchmark passages in its text.
+def find_benchmark_passages(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW, chars: int = CHARS_PER_AUTOMATON, keep: Sequence[str] = ("doc_id",)) -> DataFrame:
+    """Per row of `docs`: the columns to `keep`, then `n_words` and `spans`, the benchmark passages in its text.
 
-    `docs` has `doc_id` and `text`, `benchmark` has `item_id` and `text`. A span gives the
+    `docs` has `text` and those columns, `benchmark` has `item_id` and `text`. A span gives the
     first and last word, the start and end in the original text (code points, end
     exclusive) and the item; it has no item where the item has no id. Null and empty texts
     have no words. A benchmark of over `chars` characters is split by item into parts, and
-    the texts are scanned once for each."""
-    schema = f"row long, doc_id long, n_words long, spans array<{SPAN}>"
+    the texts are scanned once for each, adding to the spans."""
+    keep = [c for c in keep if c not in ("n_words", "spans")]
     total = benchmark.agg(F.sum(F.length("text"))).first()[0] or 0
     parts = total // chars + 1
-    # ids may be missing or repeated, so the scans are merged by a number that each row keeps
-    rows = docs.select(F.monotonically_increasing_id().alias("row"), "doc_id", "text")
-    if parts > 1:
-        rows = saved(rows, "benchmark-texts")
-    scans = []
+    found = docs.select(*dict.fromkeys([*keep, "text"]), F.lit(None).cast("long").alias("n_words"), F.array().cast(f"array<{SPAN}>").alias("spans"))
     for part in range(parts):
         own = benchmark.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(parts)) == part)
         items = [(None if r.item_id is None else str(r.item_id), r.text) for r in own.select("item_id", "text").distinct().collect()]
         shared = docs.sparkSession.sparkContext.broadcast(items)
+        kept = [c for c in found.columns if c in keep or c == "text" and part < parts - 1]
 
-        def start(shared=shared):
+        def start(shared=shared, kept=kept):
             scanner = BenchmarkScanner(shared.value, window)
 
             def work(batch: pa.RecordBatch) -> pa.RecordBatch:
-                counts, spans = [], []
-                for text in batch["text"].to_pylist():
+                counts, spans = [], batch["spans"].to_pylist()
+                for text, known in zip(batch["text"].to_pylist(), spans, strict=True):
                     found = words(text)
                     hits = scanner.scan(found)
                     places = _char_places(text, {w for a, b, _ in hits for w in (a, b)}) if hits else {}
                     counts.append(len(found))
-                    spans.append([{"first_word": a, "last_word": b, "start": places[a][0], "end": places[b][1], "item_id": i} for a, b, ids in hits for i in ids])
+                    known += [{"first_word": a, "last_word": b, "start": places[a][0], "end": places[b][1], "item_id": i} for a, b, ids in hits for i in ids]
                 kind = pa.list_(pa.struct([("first_word", pa.int32()), ("last_word", pa.int32()), ("start", pa.int32()), ("end", pa.int32()), ("item_id", pa.string())]))
-                return pa.RecordBatch.from_arrays([batch["row"], batch["doc_id"].cast(pa.int64()), pa.array(counts, pa.int64()), pa.array(spans, kind)], ["row", "doc_id", "n_words", "spans"])
+                return pa.RecordBatch.from_arrays([*(batch[c] for c in kept), pa.array(counts, pa.int64()), pa.array(spans, kind)], [*kept, "n_words", "spans"])
 
             return work
 
-        scans.append(map_arrow(rows, schema, start))
-    if parts == 1:
-        return scans[0].drop("row")
-    merged = scans[0]
-    for more in scans[1:]:
-        merged = merged.unionByName(more)
-    return merged.groupBy("row").agg(F.first("doc_id").alias("doc_id"), F.first("n_words").alias("n_words"), F.flatten(F.collect_list("spans")).alias("spans")).drop("row")
+        found = map_arrow(found, found.select(*kept, "n_words", "spans").schema, start)
+        if part < parts - 1:
+            found = saved(found, "benchmark-texts")
+    return found
 
 
 def judge_contamination(found: DataFrame) -> DataFrame:
-    """`doc_id`, `n_words`, `n_hit` words inside benchmark passages, `n_items` found,
-    `items_sha256` of their sorted ids, and `contaminated`: whether a twentieth of the
-    words or more are hit."""
+    """The rows of `find_benchmark_passages` with, in place of `spans`, `n_hit` words inside
+    benchmark passages, `n_items` found, `items_sha256` of their sorted ids, and
+    `contaminated`: whether a twentieth of the words or more are hit."""
+    new = ["n_hit", "n_items", "items_sha256"]
+    kept = [c for c in found.columns if c not in ("spans", *new, "contaminated")]
 
     def work(batch: pa.RecordBatch) -> pa.RecordBatch:
         hit, items, digests = [], [], []
@@ -129,9 +126,11 @@ def judge_contamination(found: DataFrame) -> DataFrame:
             hit.append(n)
             items.append(len(ids))
             digests.append(hashlib.sha256(",".join(ids).encode()).hexdigest())
-        return pa.RecordBatch.from_arrays([batch["doc_id"], batch["n_words"], pa.array(hit, pa.int64()), pa.array(items, pa.int64()), pa.array(digests, pa.string())], ["doc_id", "n_words", "n_hit", "n_items", "items_sha256"])
+        return pa.RecordBatch.from_arrays([*(batch[c] for c in kept), pa.array(hit, pa.int64()), pa.array(items, pa.int64()), pa.array(digests, pa.string())], [*kept, *new])
 
-    judged = map_arrow(found.select("doc_id", "n_words", "spans"), "doc_id long, n_words long, n_hit long, n_items long, items_sha256 string", lambda: work)
+    empty = F.lit(None).cast("long")
+    schema = found.select(*kept, empty.alias("n_hit"), empty.alias("n_items"), F.lit(None).cast("string").alias("items_sha256")).schema
+    judged = map_arrow(found.select(*kept, "spans"), schema, lambda: work)
     return judged.withColumn("contaminated", (F.col("n_hit") > 0) & (F.col("n_hit") * 20 >= F.col("n_words")))
 
 

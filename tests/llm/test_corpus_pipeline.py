@@ -26,3 +26,13 @@ def test_odd_table(spark, odd):
     result = run(spark, odd)
     assert result.columns == [*docs.columns, "token_ids"]
     assert 0.5 * docs.count() < result.count() < docs.count()
+
+
+def test_rows_without_an_id_or_with_the_same(spark, docs_of, sf001):
+    text = lambda i: " ".join(f"{chr(97 + i)}wort{chr(97 + j % 26)}{chr(97 + j // 26)}" for j in range(60))
+    benchmark = spark.read.parquet(f"{sf001}/benchmark.parquet").first()["text"]
+    docs = docs_of([text(0), text(0), text(1), benchmark, text(2), text(2)], ["de"] * 6).selectExpr("if(doc_id < 4, null, 7L) as doc_id", "text", "lang", "source", "n_chars")
+    for name, stage in STAGES:
+        if name in ("near duplicates", "benchmark texts"):
+            docs = stage(spark, docs, sf001)
+    assert sorted((r.doc_id or 0, r.text) for r in docs.collect()) == [(0, text(0)), (0, text(1)), (7, text(2))]
