@@ -37,3 +37,10 @@ def run_id(df: DataFrame, value: str, by: list[str], order_by: list[str], out: s
     change = F.when(F.lag(value).over(w).eqNullSafe(F.col(value)), 0).otherwise(1)
     return df.withColumn("_change", change).withColumn(
         out, F.sum("_change").over(w.rowsBetween(Window.unboundedPreceding, 0)).cast("int")).drop("_change")
+
+
+def random_rows(df: DataFrame, key: str, n: int, seed: int) -> DataFrame:
+    """Exactly ``n`` rows with different keys, or all if there are fewer.  The order of a seeded
+    hash of the key decides, so neither the order of the rows nor their partitions matter."""
+    drawn = df.select(key).distinct().orderBy(F.xxhash64(F.lit(seed), key), key).limit(n)
+    return df.join(drawn, key, "left_semi").dropDuplicates([key])

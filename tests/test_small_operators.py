@@ -1,10 +1,12 @@
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from tablewright.operators.clean import impute_group_mean
 from tablewright.operators.encode import count_encode, ordinal_encode
-from tablewright.operators.order import run_id
+from tablewright.operators.modeling import exact_quantiles, fit_scaler
+from tablewright.operators.order import random_rows, run_id
 from tablewright.operators.stats import range_audit, spearman_matrix
 
 
@@ -45,3 +47,25 @@ def test_impute_group_mean_and_run_id(spark):
     assert got == {("s", 1): 10.0, ("s", 2): 15.0, ("s", 3): 20.0, ("s", 4): 15.0, ("t", 1): None}
     runs = {(r["g"], r["t"]): r["run"] for r in run_id(df, "m", ["g"], ["t"]).collect()}
     assert runs == {("s", 1): 1, ("s", 2): 1, ("s", 3): 2, ("s", 4): 3, ("t", 1): 1}
+
+
+def test_exact_quantiles(spark):
+    rng = np.random.default_rng(8)
+    columns = {"a": rng.normal(size=3001), "b": rng.integers(0, 4, 3001).astype(float), "c": np.exp(rng.normal(size=3001) * 40), "d": np.full(3001, 7.0)}
+    table = spark.createDataFrame(pd.DataFrame(columns)).withColumn("e", F.lit(None).cast("double")).repartition(5)
+    shares = [0.0, 0.1, 0.25, 0.5, 0.75, 1.0]
+    got = exact_quantiles(table, [*columns, "e"], shares, ranges=10)
+    assert got.pop("e") == [None] * len(shares)
+    for name, values in columns.items():
+        assert got[name] == pytest.approx(np.quantile(values, shares).tolist(), rel=1e-12)
+    assert fit_scaler(table, ["b", "d", "e"], "robust") == {"b": (np.median(columns["b"]), np.subtract(*np.quantile(columns["b"], [0.75, 0.25]))), "d": (7.0, 1.0), "e": (0.0, 1.0)}
+
+
+def test_random_rows(spark):
+    table = spark.createDataFrame([(i % 50, f"t{i % 50}") for i in range(80)], "id int, t string")
+    draw = lambda df, n, seed: sorted(map(tuple, random_rows(df, "id", n, seed).collect()))
+    first = draw(table, 7, 1)
+    assert len({i for i, _ in first}) == len(first) == 7 and first == draw(table.repartition(9).orderBy("t"), 7, 1) != draw(table, 7, 2)
+    assert len(draw(table, 99, 1)) == 50
+    often = [i for seed in range(40) for i, _ in draw(table, 10, seed)]
+    assert {*often} == {*range(50)}
