@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
 
-#: What both directions of CSV share. No text is likely to equal the mark for null.
+#: What both directions of CSV share. A text that looks like the mark for null gets one more backslash.
 _CSV = {"header": True, "escape": '"', "nullValue": "\\N", "emptyValue": "", "ignoreLeadingWhiteSpace": False,
         "ignoreTrailingWhiteSpace": False}
 _DELIMITED = {"header": True, "quote": "", "emptyValue": "", "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
@@ -35,7 +35,8 @@ def read_csv(spark: SparkSession, paths, schema: StructType | str | None = None,
     reader = spark.read.options(**_CSV).option("multiLine", True).option("sep", sep)
     if schema is not None:
         reader = reader.schema(schema)
-    return reader.csv(paths)
+    rows = reader.csv(paths)
+    return rows.withColumns({f.name: F.regexp_replace(f"`{f.name}`", r"\A\\(\\+N)\z", "$1") for f in rows.schema if f.dataType == StringType()})
 
 
 def read_delimited(spark: SparkSession, paths, schema: StructType | str,
@@ -62,7 +63,8 @@ def write_parquet(df: DataFrame, path: str, partition_by=None, mode: str = "erro
 def write_csv(df: DataFrame, path: str, sep: str = ",", mode: str = "errorifexists") -> None:
     """Headed, quoted text that ``read_csv`` reads back unchanged: white space, quotes and
     line breaks stay, and a null differs from an empty text."""
-    df.write.mode(mode).options(**_CSV).option("quoteAll", True).option("sep", sep).csv(path)
+    texts = {f.name: F.regexp_replace(f"`{f.name}`", r"\A(\\+N)\z", r"\\$1") for f in df.schema if f.dataType == StringType()}
+    df.withColumns(texts).write.mode(mode).options(**_CSV).option("quoteAll", True).option("sep", sep).csv(path)
 
 
 def write_delimited(df: DataFrame, path: str, sep: str = "!;!", mode: str = "errorifexists") -> None:
