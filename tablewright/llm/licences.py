@@ -131,23 +131,30 @@ def licence_digests(known: DataFrame) -> DataFrame:
 
 
 def find_licences(docs: DataFrame, known: DataFrame) -> DataFrame:
-    """Per `doc_id` of `docs` (`doc_id`, `text`): `digest` of its canonical text, `licence` if
+    """For each row of `docs` (`doc_id`, `text`): `digest` of its canonical text, `licence` if
     the whole text is a known one, and `notices`, the sorted licences of its lines.
 
-    `known` has `licence` and `text`. A text without a word has no digest and no licence."""
+    `known` has `licence` and `text`. A text without a word has no digest and no licence.
+    Rows that share a `doc_id`, or have none, stay apart."""
+
+    def content(digest: str | None, lines: list[str]) -> int:
+        return int.from_bytes(hashlib.sha256("".join([digest or "", *sorted(lines)]).encode()).digest()[:8], signed=True)
 
     def work(batch: pa.RecordBatch) -> pa.RecordBatch:
         # the canonical form of a text is that of its lines, joined
         texts = [[words for line in (t or "").split("\n") if (words := canonical(line))] for t in batch["text"].to_pylist()]
         whole, lines = [_digest(" ".join(t)) for t in texts], [list(map(_digest, set(t))) for t in texts]
-        return pa.RecordBatch.from_arrays([batch["doc_id"].cast(pa.int64()), pa.array(whole, pa.string()), pa.array(lines, pa.list_(pa.string()))], ["doc_id", "digest", "lines"])
+        contents = pa.array(map(content, whole, lines), pa.int64())
+        return pa.RecordBatch.from_arrays([batch["doc_id"].cast(pa.int64()), contents, pa.array(whole, pa.string()), pa.array(lines, pa.list_(pa.string()))], ["doc_id", "content", "digest", "lines"])
 
-    found = map_arrow(docs.select("doc_id", "text"), "doc_id long, digest string, lines array<string>", lambda: work)
+    found = map_arrow(docs.select("doc_id", "text"), "doc_id long, content long, digest string, lines array<string>", lambda: work)
     parts = F.concat(F.array(F.struct(F.lit(True).alias("whole"), F.col("digest").alias("key"))), F.transform("lines", lambda x: F.struct(F.lit(False).alias("whole"), x.alias("key"))))
     digests = saved(licence_digests(known), "licence-digests")
     near = F.broadcast(digests) if digests.count() <= MOST_BROADCAST else digests
-    joined = found.select("doc_id", "digest", F.inline(parts)).join(near, "key", "left")
-    return joined.groupBy("doc_id").agg(F.first("digest").alias("digest"), F.max(F.when(F.col("whole"), F.col("licence"))).alias("licence"), F.array_sort(F.collect_set(F.when(~F.col("whole"), F.col("licence")))).alias("notices"))
+    joined = found.select("doc_id", "content", "digest", F.inline(parts)).join(near, "key", "left")
+    # rows of equal id and content have equal results: they are judged once and repeated
+    judged = joined.groupBy("doc_id", "content").agg(F.first("digest").alias("digest"), F.max(F.when(F.col("whole"), F.col("licence"))).alias("licence"), F.array_sort(F.collect_set(F.when(~F.col("whole"), F.col("licence")))).alias("notices"), F.count_if("whole").alias("copies"))
+    return judged.withColumn("copy", F.explode(F.sequence(F.lit(1), "copies"))).drop("content", "copies", "copy")
 
 
 def document_licences(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -76,10 +76,10 @@ def _edge_batch(parts: list) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, (pa.int64(), pa.int64(), pa.float64()), strict=True)], ["node", "other", "score"])
 
 
-def _first_guess(nodes: DataFrame, degree: int) -> DataFrame:
+def _first_guess(nodes: DataFrame, degree: int, size: int) -> DataFrame:
     """Neighbours within blocks of nodes that lie close together along random directions.
 
-    All nodes are sorted once along every direction and cut into blocks of `BLOCK`."""
+    All nodes are sorted once along every direction and cut into blocks of `size`."""
 
     def place():
         def work(batch: pa.RecordBatch) -> pa.RecordBatch:
@@ -97,13 +97,15 @@ def _first_guess(nodes: DataFrame, degree: int) -> DataFrame:
     n = max(1, nodes.count())
     placed = map_arrow(nodes, nodes.withColumn("places", F.lit(None).cast("array<double>")).schema, place)
     ordered = global_row_number(placed.select("node", "v", F.posexplode("places").alias("way", "place")), ["way", "place", "node"])
-    within = F.floor(F.pmod(F.col("rn") - 1, F.lit(n)) / BLOCK)
+    within = F.floor(F.pmod(F.col("rn") - 1, F.lit(n)) / size)
     return ordered.select("way", within.alias("block"), "node", "v").groupBy("way", "block").applyInArrow(lambda t: compare(t.select(["node", "v"])), _EDGES)
 
 
-def build_graph(nodes: DataFrame, degree: int = DEGREE) -> DataFrame:
-    """Edges (`node`, `other`, `score`) from each node to about its `degree` nearest others."""
-    graph = saved(_nearest(_first_guess(nodes, degree), "node", degree), "ann-graph")
+def build_graph(nodes: DataFrame, degree: int = DEGREE, block: int = BLOCK) -> DataFrame:
+    """Edges (`node`, `other`, `score`) from each node to about its `degree` nearest others.
+
+    The first guess compares nodes in blocks of `block`."""
+    graph = saved(_nearest(_first_guess(nodes, degree, block), "node", degree), "ann-graph")
 
     def compare():
         def work(batch: pa.RecordBatch) -> pa.RecordBatch:
@@ -158,13 +160,13 @@ def search_graph(nodes: DataFrame, graph: DataFrame, starts: DataFrame, beam: in
     return pool.drop("visited")
 
 
-def nearest_vectors(vectors: DataFrame, queries: DataFrame, size: int = 5) -> DataFrame:
+def nearest_vectors(vectors: DataFrame, queries: DataFrame, size: int = 5, block: int = BLOCK) -> DataFrame:
     """The `size` nearest other rows found for each row of `queries`, part of `vectors`.
 
     Returns `query_id`, `rank` from 1, `vec_id` and `score`, the cosine. Ties go to the
     smaller `vec_id`. Rows without a usable vector, see `vector_nodes`, take no part."""
     nodes, members = vector_nodes(vectors.select("vec_id", "embedding"))
-    graph = build_graph(nodes)
+    graph = build_graph(nodes, block=block)
     asked = members.join(queries.select("vec_id"), "vec_id", "left_semi").select(F.col("vec_id").alias("query_id"), F.col("node").alias("query"))
     starts = nodes.join(asked.select(F.col("query").alias("node")).distinct(), "node").select(F.col("node").alias("query"), F.col("v").alias("q"), F.col("node").alias("other"))
     found = search_graph(nodes, graph, starts)

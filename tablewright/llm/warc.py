@@ -17,6 +17,7 @@ import hashlib
 import io
 import json
 import re
+import uuid
 from collections.abc import Iterator
 from datetime import UTC, datetime
 from typing import BinaryIO
@@ -32,6 +33,7 @@ from tablewright.session import run_dir
 from tablewright.sources.tables import read_table
 
 PIECE = 1 << 20
+_PAGE = "<urn:page:"
 FILES = "archive string, index string, records long"
 
 
@@ -39,8 +41,12 @@ def _open(path: str) -> tuple[fs.FileSystem, str]:
     return fs.FileSystem.from_uri(path)
 
 
-def _page_urn(page_id: int) -> str:
-    return f"<urn:page:{page_id}>"
+def _page_urn(page_id: int | None) -> str:
+    return f"<{uuid.uuid4().urn}>" if page_id is None else f"{_PAGE}{page_id}>"
+
+
+def _page_id(urn: str | None) -> int | None:
+    return int(urn[len(_PAGE) : -1]) if urn and urn.startswith(_PAGE) else None
 
 
 def _record(row: dict, date: str) -> Iterator[bytes]:
@@ -63,7 +69,7 @@ def _record(row: dict, date: str) -> Iterator[bytes]:
 def mark_revisits(pages: DataFrame, least_bytes: int = 0) -> DataFrame:
     """`pages` with `refers_to`: for a page whose html, in UTF-8, equals that of a page with
     a smaller `page_id`, the smallest such id, else null. Payloads under `least_bytes` refer
-    to none. A null html counts as empty."""
+    to none. A null html counts as empty. Pages without an id refer to none, and none to them."""
     html = F.coalesce("html", F.lit(""))
     keyed = pages.withColumn("_digest", F.sha2(html, 256))
     first = keyed.groupBy("_digest").agg(F.min("page_id").alias("_first"))
@@ -156,7 +162,6 @@ def read_archives(archives: DataFrame) -> DataFrame:
     A response whose payload doesn't match its digest is an error."""
     schema = "page_id long, payload_bytes long, payload_digest string, record_type string, refers_to long"
     names = pa.schema([("page_id", pa.int64()), ("payload_bytes", pa.int64()), ("payload_digest", pa.string()), ("record_type", pa.string()), ("refers_to", pa.int64())])
-    number = lambda urn: int(urn.strip("<>").rpartition(":")[2]) if urn else None
 
     def read(raw: bytes) -> dict:
         stream = gzip.GzipFile(fileobj=pa.BufferReader(raw))
@@ -170,7 +175,7 @@ def read_archives(archives: DataFrame) -> DataFrame:
                 left -= len(piece)
             if left or base64.b32encode(sha.digest()).decode() != digest:
                 raise ValueError(f"damaged payload in {headers['warc-record-id']}")
-        return {"page_id": number(headers["warc-record-id"]), "payload_bytes": size, "payload_digest": digest, "record_type": headers["warc-type"], "refers_to": number(headers.get("warc-refers-to"))}
+        return {"page_id": _page_id(headers["warc-record-id"]), "payload_bytes": size, "payload_digest": digest, "record_type": headers["warc-type"], "refers_to": _page_id(headers.get("warc-refers-to"))}
 
     def run(batches):
         for batch in batches:

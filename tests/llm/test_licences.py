@@ -19,6 +19,14 @@ def test_whole_texts_and_lines(spark, docs_of):
     assert len(nothing) == len(texts) and all(r.licence is None for r in nothing)
 
 
+def test_rows_that_share_an_id(spark):
+    notice = "Released under the MIT License."
+    rows = [(1, notice), (1, notice), (1, "made up"), (None, notice + "\nMore."), (None, None), (None, "")]
+    found = find_licences(spark.createDataFrame(rows, "doc_id long, text string"), known_licences(spark)).collect()
+    assert sorted((r.doc_id or 0, r.licence or "", r.notices) for r in found) == [
+        (0, "", []), (0, "", []), (0, "", ["MIT"]), (1, "", []), (1, "MIT", ["MIT"]), (1, "MIT", ["MIT"])]
+
+
 def test_long_lines(spark, docs_of):
     mit, notice = " ".join(KNOWN_TEXTS[0][1].split()), "Released under the MIT License."
     texts = [f"A made up page.\n{mit}\nMore.", f"Words.\n{'=' * 200} {notice} {'=' * 200}"]

@@ -31,6 +31,13 @@ def test_round_trip(spark, out_dir):
     assert read_archives(normalise_archives(write_archives(mark_revisits(table.where("page_id < 0")), out_dir), out_dir)).count() == 0
 
 
+def test_pages_without_an_id(spark, out_dir):
+    table = spark.createDataFrame([(None, "u", "same"), (None, "v", "same"), (7, "w", "same"), (9, "x", "same"), (None, "y", "alone")], "page_id long, url string, html string")
+    rows = read_archives(normalise_archives(write_archives(mark_revisits(table), out_dir), out_dir)).collect()
+    assert sorted((r.page_id or 0, r.payload_bytes, r.record_type, r.refers_to) for r in rows) == [
+        (0, 4, "response", None), (0, 4, "response", None), (0, 5, "response", None), (7, 4, "response", None), (9, 4, "revisit", 7)]
+
+
 def test_each_record_is_a_member():
     record = lambda i: f"WARC/1.1\r\nWARC-Type: resource\r\nWARC-Record-ID: <urn:x:{i}>\r\nContent-Length: {i}\r\n\r\n{'z' * i}\r\n\r\n".encode()
     source = io.BytesIO(gzip.compress(b"".join(map(record, range(5)))) + gzip.compress(record(5)))
