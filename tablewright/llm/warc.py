@@ -139,6 +139,12 @@ def split_members(source: BinaryIO, target: BinaryIO, index: BinaryIO) -> int:
     return n
 
 
+def _one_per_task(archives: DataFrame) -> DataFrame:
+    """`archives` over as many tasks. Without a number of partitions, adaptive execution would
+    merge so few bytes of paths into one task, which then had to read every archive."""
+    return archives.repartitionByRange(max(1, archives.count()), "archive")
+
+
 def normalise_archives(archives: DataFrame, folder: str) -> DataFrame:
     """Rewrite each `archive` with a gzip member per record and an index beside it, both in
     `folder`. Returns `archive`, `index` and the number of `records`."""
@@ -152,7 +158,7 @@ def normalise_archives(archives: DataFrame, folder: str) -> DataFrame:
                     n = split_members(a, b, c)
                 yield pa.RecordBatch.from_pydict({"archive": [made], "index": [made + ".index"], "records": [n]})
 
-    return saved(archives.select("archive").repartition("archive").mapInArrow(run, FILES), "warc-files")
+    return saved(_one_per_task(archives.select("archive")).mapInArrow(run, FILES), "warc-files")
 
 
 def read_archives(archives: DataFrame) -> DataFrame:
@@ -191,7 +197,7 @@ def read_archives(archives: DataFrame) -> DataFrame:
                             found = []
                     yield pa.RecordBatch.from_pylist(found, names)
 
-    return archives.select("archive", "index").repartition("archive").mapInArrow(run, schema)
+    return _one_per_task(archives.select("archive", "index")).mapInArrow(run, schema)
 
 
 def page_records(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -38,6 +38,13 @@ def test_pages_without_an_id(spark, out_dir):
         (0, 4, "response", None), (0, 4, "response", None), (0, 5, "response", None), (7, 4, "response", None), (9, 4, "revisit", 7)]
 
 
+def test_archives_are_normalised_by_many_tasks(spark, out_dir):
+    table = spark.range(40).selectExpr("id as page_id", "'u' as url", "string(id) as html", "null as refers_to").repartition(4)
+    made = write_archives(table, out_dir)
+    attempts = {r.archive.rpartition("records-")[2].partition("-")[0] for r in normalise_archives(made, out_dir).collect()}
+    assert len(attempts) == made.count() > 1
+
+
 def test_each_record_is_a_member():
     record = lambda i: f"WARC/1.1\r\nWARC-Type: resource\r\nWARC-Record-ID: <urn:x:{i}>\r\nContent-Length: {i}\r\n\r\n{'z' * i}\r\n\r\n".encode()
     source = io.BytesIO(gzip.compress(b"".join(map(record, range(5)))) + gzip.compress(record(5)))
