@@ -114,3 +114,14 @@ def test_null_profile_matches_counts(spark, odd):
 def test_range_audit_matches_sql(spark, sf001, odd):
     for d in (sf001, odd):
         assert_same(rental.range_audit(spark, d), rental.RANGE_AUDIT_SQL, d)
+
+
+def test_kmeans_chooses_the_best_silhouette(spark, sf001):
+    rows = sorted(rental.kmeans_select(spark, sf001).collect(), key=lambda r: r["k"])
+    assert [r["k"] for r in rows] == list(range(2, 9))
+    assert all(-1 <= s <= 1 for r in rows for s in (r["silhouette"], r["bisect_silhouette"]))
+    assert all(b["cost"] <= 1.05 * a["cost"] for a, b in zip(rows, rows[1:], strict=False))
+    best = max(r["silhouette"] for r in rows)
+    assert [r["k"] for r in rows if r["chosen"]] == [min(r["k"] for r in rows if r["silhouette"] == best)]
+    total = rental.feature_table(spark, sf001).count() * len(rental.PCA_COLUMNS)
+    assert 0 < rows[-1]["cost"] < rows[0]["cost"] < total
