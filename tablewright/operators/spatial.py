@@ -9,17 +9,29 @@ theta join would plan.
 
 Repeated coordinates are collapsed into one weighted point before the join, so
 a spot shared by a large share of the rows costs one join row, not millions.
+
+Where only the number of points matters, no pairs are made: ``counts_within`` adds up whole runs of sorted points in numpy.
 """
 
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 KM_PER_DEG_LAT = 111.085
 KM_PER_DEG_LON = 85.395
+#: Points nearer than this to the edge of a circle are compared one by one.
+SLACK_KM = 1e-6
+#: Places that are compared with a strip of points at once.
+PLACES = 2_000
+#: Points of a tile, unless it would be smaller than the radius, and points that a task holds, about.
+TILE_SPOTS = 20_000
+SPOTS = 500_000
 
 
 def planar_distance(lat1: Column, lon1: Column, lat2: Column, lon2: Column,
@@ -67,54 +79,85 @@ def radius_pairs(probes: DataFrame, probe_key: str, probe_lat: str, probe_lon: s
     return j.where(cond).select(probe_key, "_plat", "_plon", "_w", d.alias("_d"))
 
 
-def _offsets(radius: float, parts: int) -> tuple[list, list]:
-    """Offsets from one cell to others, ``parts`` of them to a radius: those whose
-    points all lie within the radius, and those of which some may."""
-    whole, border = [], []
-    for a in range(-parts - 1, parts + 2):
-        for b in range(-parts - 1, parts + 2):
-            near = math.hypot(max(abs(a) - 1, 0), max(abs(b) - 1, 0)) * radius / parts
-            far = math.hypot(abs(a) + 1, abs(b) + 1) * radius / parts
-            if far < radius * (1 - 1e-9):
-                whole.append((a, b))
-            elif near <= radius * (1 + 1e-9):
-                border.append((a, b))
-    return whole, border
-
-
-def radius_count(probes: DataFrame, probe_key: str, probe_lat: str, probe_lon: str,
+def _strips(lat: np.ndarray, lon: np.ndarray, weight: np.ndarray, km_lat: float, km_lon: float) -> Iterator[tuple]:
+    """Points of flat strips from south to north, sorted from west to east: x, latitudes,
+    longitudes, weights, and the weight before each point.  A strip is about as high as a
+    square that holds 16 points, where both kinds of work in ``counts_within`` are even."""
+    y, x = lat * km_lat, lon * km_lon
+    high, wide = np.ptp(y), np.ptp(x)
+    strips = math.sqrt(len(y) * min(1, high / (wide + SLACK_KM))) / 4
+    for rows in np.array_split(np.argsort(y, kind="stable"), max(1, math.ceil(strips))):
+        rows = rows[np.argsort(x[rows], kind="stable")]
+        yield x[rows], lat[rows], lon[rows], weight[rows], np.concatenate([[0], weight[rows].cumsum()])
+
+
+def counts_within(lat: np.ndarray, lon: np.ndarray, point_lat: np.ndarray, point_lon: np.ndarray, weight: np.ndarray, radius_km: float,
+                  inclusive: bool = False, km_lat: float = KM_PER_DEG_LAT, km_lon: float = KM_PER_DEG_LON) -> np.ndarray:
+    """For each place ``(lat, lon)`` the weight of all points within the radius.
+
+    The points are cut into flat strips.  In each, the points well inside the circle are
+    added up by two searches, and only those near its edge are compared one by one."""
+    total = np.zeros(len(lat), dtype=np.int64)
+    strips = [(*strip, strip[1].min() * km_lat, strip[1].max() * km_lat) for strip in _strips(point_lat, point_lon, weight, km_lat, km_lon)]
+    order = np.argsort(lon, kind="stable")
+    for some in (order[s:s + PLACES] for s in range(0, len(order), PLACES)):
+        for x, lats, lons, w, before, south, north in strips:
+            qy = lat[some] * km_lat
+            least = np.maximum(np.maximum(south - qy, qy - north) - SLACK_KM, 0)
+            met = some[least <= radius_km]
+            if not len(met):
+                continue
+            qx, qy, least = lon[met] * km_lon, lat[met] * km_lat, least[least <= radius_km]
+            most = np.maximum(np.abs(qy - south), np.abs(qy - north)) + SLACK_KM
+            outer = np.sqrt((radius_km + SLACK_KM)**2 - least**2) + SLACK_KM
+            inner = np.sqrt(np.maximum((radius_km - SLACK_KM)**2 - most**2, 0)) - SLACK_KM
+            west, east = np.searchsorted(x, qx - outer, "left"), np.searchsorted(x, qx + outer, "right")
+            first = np.where(inner > 0, np.searchsorted(x, qx - inner, "left"), west)
+            last = np.where(inner > 0, np.searchsorted(x, qx + inner, "right"), west)
+            # the points from west to first and from last to east
+            start, length = np.concatenate([west, last]), np.concatenate([first - west, east - last])
+            of = np.repeat(np.tile(np.arange(len(met)), 2), length)
+            point = np.arange(len(of)) + np.repeat(start - (length.cumsum() - length), length)
+            dy, dx = (lat[met][of] - lats[point]) * km_lat, (lon[met][of] - lons[point]) * km_lon
+            d = np.sqrt(dx * dx + dy * dy)
+            hit = d <= radius_km if inclusive else d < radius_km
+            edge = np.bincount(of[hit], w[point[hit]], len(met)).astype(np.int64)
+            total[met] += before[last] - before[first] + edge
+    return total
+
+
+def radius_count(probes: DataFrame, probe_lat: str, probe_lon: str,
                  points: DataFrame, point_lat: str, point_lon: str, radius_km: float,
                  out: str = "count", inclusive: bool = False,
-                 km_lat: float = KM_PER_DEG_LAT, km_lon: float = KM_PER_DEG_LON, parts: int = 10) -> DataFrame:
+                 km_lat: float = KM_PER_DEG_LAT, km_lon: float = KM_PER_DEG_LON) -> DataFrame:
     """Every probe row with the number of point rows strictly within the radius
     (0 when none).
 
-    Points are counted per small cell.  Cells that lie within the radius of a whole
-    probe cell are added up once for that cell; only points of the cells across
-    the border are compared with each probe."""
-    size = radius_km / parts
-    lat, lon = F.col(point_lat), F.col(point_lon)
-    spots = points.where(lat.isNotNull() & lon.isNotNull()).groupBy(lat.alias("_plat"), lon.alias("_plon")) \
-        .agg(F.count(F.lit(1)).alias("_w"))
-    ca, cb = _cells(F.col("_plat"), F.col("_plon"), size, km_lat, km_lon)
-    spots = spots.select("*", ca.alias("_ca"), cb.alias("_cb"))
-    qa, qb = _cells(F.col(probe_lat), F.col(probe_lon), size, km_lat, km_lon)
-    asked = probes.where(F.col(probe_lat).isNotNull() & F.col(probe_lon).isNotNull()).select(
-        probe_key, F.col(probe_lat).alias("_qlat"), F.col(probe_lon).alias("_qlon"), qa.alias("_qa"), qb.alias("_qb"))
-    whole, border = _offsets(radius_km, parts)
-
-    def around(cells: DataFrame, offsets: list) -> DataFrame:
-        near = F.explode(F.array(*[F.struct(F.lit(a).alias("a"), F.lit(b).alias("b")) for a, b in offsets]))
-        return cells.select("_qa", "_qb", near.alias("_n")).select(
-            "_qa", "_qb", (F.col("_qa") + F.col("_n.a")).alias("_ca"), (F.col("_qb") + F.col("_n.b")).alias("_cb"))
-
-    cells = asked.select("_qa", "_qb").distinct()
-    inside = around(cells, whole).join(spots.groupBy("_ca", "_cb").agg(F.sum("_w").alias("_w")), ["_ca", "_cb"]) \
-        .groupBy("_qa", "_qb").agg(F.sum("_w").alias("_inside"))
-    d = planar_distance(F.col("_qlat"), F.col("_qlon"), F.col("_plat"), F.col("_plon"), km_lat, km_lon)
-    across = around(cells, border).join(spots, ["_ca", "_cb"]).join(asked, ["_qa", "_qb"]) \
-        .where(d <= F.lit(radius_km) if inclusive else d < F.lit(radius_km)) \
-        .groupBy(probe_key).agg(F.sum("_w").alias("_across"))
-    counts = asked.join(inside, ["_qa", "_qb"], "left").join(across, probe_key, "left").select(
-        probe_key, (F.coalesce("_inside", F.lit(0)) + F.coalesce("_across", F.lit(0))).cast("bigint").alias(out))
-    return probes.join(counts, probe_key, "left").withColumn(out, F.coalesce(F.col(out), F.lit(0).cast("bigint")))
+    Probes are dealt to square tiles, at least as wide as the radius.  A task counts the
+    points of one flat band around one tile, and the counts of the bands are added up.
+    The more points there are, the smaller are the tiles and then the bands."""
+    def places(df: DataFrame, lat: str, lon: str) -> DataFrame:
+        known = df.select(F.col(lat).cast("double").alias("lat"), F.col(lon).cast("double").alias("lon"))
+        return known.where(~F.isnan("lat") & ~F.isnan("lon")).groupBy("lat", "lon").agg(F.count(F.lit(1)).alias("w"))
+
+    spots, asked = places(points, point_lat, point_lon), places(probes, probe_lat, probe_lon).drop("w")
+    densest = spots.groupBy(*_cells(F.col("lat"), F.col("lon"), radius_km, km_lat, km_lon)).count().agg(F.max("count")).first()[0] or 1
+    side = radius_km * max(1, math.sqrt(TILE_SPOTS / densest))
+    height = side / math.ceil(3 * densest / SPOTS)
+    y, x, reach = F.col("lat") * km_lat, F.col("lon") * km_lon, radius_km + SLACK_KM
+    within = lambda of, size: F.explode(F.sequence(F.floor((of - reach) / size), F.floor((of + reach) / size)))
+    asked_in = asked.select("lat", "lon", F.floor(y / side).alias("a"), F.floor(x / side).alias("b"), within(y, height).alias("band"))
+    spots_in = spots.select("*", within(y, side).alias("a")).select("*", within(x, side).alias("b"), F.floor(y / height).alias("band"))
+    # few bytes take long to count, so the number of tasks is given
+    deal = lambda df: df.repartition(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), "a", "b", "band").groupBy("a", "b", "band")
+
+    def count(q: pd.DataFrame, p: pd.DataFrame) -> pd.DataFrame:
+        if q.empty or p.empty:
+            return pd.DataFrame({"lat": [], "lon": [], "n": []})
+        n = counts_within(*(c.to_numpy() for c in (q["lat"], q["lon"], p["lat"], p["lon"], p["w"])), radius_km, inclusive, km_lat, km_lon)
+        return pd.DataFrame({"lat": q["lat"], "lon": q["lon"], "n": n})
+
+    counts = deal(asked_in).cogroup(deal(spots_in)).applyInPandas(count, "lat double, lon double, n long") \
+        .groupBy(F.col("lat").alias("_lat"), F.col("lon").alias("_lon")).agg(F.sum("n").alias("_n"))
+    return probes.join(counts, (F.col(probe_lat) == F.col("_lat")) & (F.col(probe_lon) == F.col("_lon")), "left") \
+        .withColumn(out, F.coalesce("_n", F.lit(0).cast("bigint"))).drop("_lat", "_lon", "_n")

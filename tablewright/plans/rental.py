@@ -123,7 +123,7 @@ def complaint_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each listing, complaints strictly within 5 km (planar distance)."""
     l = listings(spark, data_dir).select("id", "latitude", "longitude")
     c = read_table(spark, data_dir, "complaints").select("Latitude", "Longitude")
-    return radius_count(l, "id", "latitude", "longitude", c, "Latitude", "Longitude",
+    return radius_count(l, "latitude", "longitude", c, "Latitude", "Longitude",
                         COMPLAINT_RADIUS_KM, out="complaints_5km").select("id", "complaints_5km")
 
 
