@@ -10,7 +10,8 @@ theta join would plan.
 Repeated coordinates are collapsed into one weighted point before the join, so
 a spot shared by a large share of the rows costs one join row, not millions.
 
-Where only the number of points matters, no pairs are made: ``counts_within`` adds up whole runs of sorted points in numpy.
+Where only the number of points matters, or whether two cells of points touch, no
+pairs are made: ``counts_within`` adds up whole runs of sorted points in numpy.
 """
 
 from __future__ import annotations
@@ -32,6 +33,10 @@ PLACES = 2_000
 #: Points of a tile, unless it would be smaller than the radius, and points that a task holds, about.
 TILE_SPOTS = 20_000
 SPOTS = 500_000
+#: Side of the cells of ``touching_cells``, in radii: all points of one cell lie within the radius of each other.
+CELL = 0.7
+#: Cells along the side of a tile, which one task compares.
+TILE = 10
 
 
 def planar_distance(lat1: Column, lon1: Column, lat2: Column, lon2: Column,
@@ -161,3 +166,34 @@ def radius_count(probes: DataFrame, probe_lat: str, probe_lon: str,
         .groupBy(F.col("lat").alias("_lat"), F.col("lon").alias("_lon")).agg(F.sum("n").alias("_n"))
     return probes.join(counts, (F.col(probe_lat) == F.col("_lat")) & (F.col(probe_lon) == F.col("_lon")), "left") \
         .withColumn(out, F.coalesce("_n", F.lit(0).cast("bigint"))).drop("_lat", "_lon", "_n")
+
+
+def touching_cells(points: DataFrame, key: str, lat: str, lon: str, radius_km: float,
+                   km_lat: float = KM_PER_DEG_LAT, km_lon: float = KM_PER_DEG_LON) -> tuple[DataFrame, DataFrame]:
+    """Points by small cells: ``(key, cell)``, and ``(src, dst)`` for any two cells with
+    points at most the radius apart.  All points of one cell are that near to each
+    other, and its least key names it."""
+    a, b = _cells(F.col(lat), F.col(lon), radius_km * CELL, km_lat, km_lon)
+    placed = points.select(F.col(key).alias("key"), F.col(lat).alias("lat"), F.col(lon).alias("lon"), a.alias("a"), b.alias("b"))
+    cells = placed.groupBy("a", "b").agg(F.min("key").alias("cell"))
+    placed = placed.join(cells, ["a", "b"])
+    # a tile also gets the cells across its border that its own may touch
+    tile = lambda c, back: F.floor((F.col(c) - back) / TILE)
+    tiles = F.array_distinct(F.array(*[F.struct(tile("a", i).alias("ta"), tile("b", j).alias("tb")) for i in (0, 2) for j in (-2, 0, 2)]))
+    ahead = [(i, j) for i in range(3) for j in range(-2, 3) if (i, j) > (0, 0)]
+
+    def touch(group: tuple, rows: pd.DataFrame) -> pd.DataFrame:
+        held = {c: (r["cell"].iloc[0], r["lat"].to_numpy(), r["lon"].to_numpy()) for c, r in rows.groupby(["a", "b"])}
+        found = []
+        for (i, j), (cell, y, x) in held.items():
+            if (i // TILE, j // TILE) != group:
+                continue
+            for other, oy, ox in (held[i + di, j + dj] for di, dj in ahead if (i + di, j + dj) in held):
+                if counts_within(y, x, oy, ox, np.ones(len(oy), dtype=np.int64), radius_km, True, km_lat, km_lon).any():
+                    found.append((cell, other))
+        return pd.DataFrame(found, columns=["src", "dst"])
+
+    kind = cells.schema["cell"].dataType.simpleString()
+    links = placed.select("cell", "lat", "lon", "a", "b", F.explode(tiles).alias("t")).select("*", "t.*").drop("t") \
+        .repartition(int(points.sparkSession.conf.get("spark.sql.shuffle.partitions")), "ta", "tb").groupBy("ta", "tb").applyInPandas(touch, f"src {kind}, dst {kind}")
+    return placed.select("key", "cell"), links

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tablewright.functions.text import strip_ws
 from tablewright.operators.clean import iqr_trim, scalar
 from tablewright.operators.components import connected_components
-from tablewright.operators.spatial import radius_count, radius_pairs
+from tablewright.operators.spatial import radius_count, radius_pairs, touching_cells
 from tablewright.operators.stats import pearson
 from tablewright.session import ensure_checkpoint_dir
 from tablewright.sources.tables import read_table, write_parquet
@@ -167,27 +167,23 @@ def dbscan(points: DataFrame, key: str, lat: str, lon: str, eps_km: float, min_p
     """DBSCAN over planar coordinates: ``(key, cluster, is_core)``.
 
     Points sharing a coordinate have the same neighbourhood, so the work runs on
-    distinct coordinates ("sites") weighted by their point count; a site's id is
-    the least key at it.  Core sites have at least ``min_points`` points within
-    ``eps_km`` (itself included).  Clusters are connected components of core
-    sites, labelled by their least key.  A non-core site within eps of a core
-    site joins the cluster of its nearest core site (ties to the smaller label).
+    distinct coordinates ("sites"); a site's id is the least key at it.  Core sites
+    have at least ``min_points`` points within ``eps_km`` (itself included).  Clusters
+    are connected components of core sites, labelled by their least key; small cells
+    of sites that all belong together are connected, not pairs of sites.  A non-core
+    site within eps of a core site joins the cluster of its nearest core site (ties to
+    the smaller label).
     """
     pts = points.where(F.col(lat).isNotNull() & F.col(lon).isNotNull()).select(key, lat, lon)
-    sites = pts.groupBy(F.col(lat).alias("slat"), F.col(lon).alias("slon")).agg(
-        F.min(key).alias("site"), F.count(F.lit(1)).alias("w"))
-    pairs = radius_pairs(sites, "site", "slat", "slon", sites, "slat", "slon", eps_km, inclusive=True,
-                         weight="w")
-    pairs = pairs.join(sites.select(F.col("slat").alias("_plat"), F.col("slon").alias("_plon"),
-                                    F.col("site").alias("other")), ["_plat", "_plon"])
-    density = pairs.groupBy("site").agg(F.sum("_w").alias("n"))
-    core = density.where(F.col("n") >= min_points).select("site")
-    core_pairs = pairs.join(core, "site", "left_semi") \
-        .join(core.withColumnRenamed("site", "other"), "other", "left_semi")
-    comp = connected_components(core.withColumnRenamed("site", "id"),
-                                core_pairs.select(F.col("site").alias("src"), F.col("other").alias("dst")))
-    comp = comp.select(F.col("id").alias("site"), F.col("component").alias("cluster"))
-    border = pairs.join(core, "site", "left_anti") \
+    ensure_checkpoint_dir(points.sparkSession)
+    sites = pts.groupBy(F.col(lat).alias("slat"), F.col(lon).alias("slon")).agg(F.min(key).alias("site"))
+    sites = radius_count(sites, "slat", "slon", pts, lat, lon, eps_km, out="n", inclusive=True).checkpoint()
+    core = sites.where(F.col("n") >= min_points)
+    placed, links = touching_cells(core, "site", "slat", "slon", eps_km)
+    cells = connected_components(placed.select(F.col("cell").alias("id")), links)
+    comp = placed.join(cells, F.col("cell") == F.col("id")).select(F.col("key").alias("site"), F.col("component").alias("cluster")).checkpoint()
+    border = radius_pairs(sites.where(F.col("n") < min_points), "site", "slat", "slon", core, "slat", "slon", eps_km, inclusive=True) \
+        .join(core.select(F.col("slat").alias("_plat"), F.col("slon").alias("_plon"), F.col("site").alias("other")), ["_plat", "_plon"]) \
         .join(comp.withColumnRenamed("site", "other"), "other") \
         .groupBy("site").agg(F.min(F.struct("_d", "cluster")).alias("m")) \
         .select("site", F.col("m.cluster").alias("cluster"))
